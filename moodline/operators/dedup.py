@@ -49,10 +49,15 @@ def idle_gap_dedup(df: DataFrame, key: str = "id", ts: str = "ingest_ts",
     cols = df.columns
     t_us = F.unix_micros(F.col(ts))
     bucket = F.floor(t_us / F.lit(gap_micros)).cast("long")
-    native = df.select(*cols, bucket.alias("_bucket"), F.lit(True).alias("_native"))
-    carried = df.select(key, ts, *tie_break, (bucket + 1).alias("_bucket"),
-                        F.lit(False).alias("_native"))
-    both = native.unionByName(carried, allowMissingColumns=True)
+    # One scan: each row is emitted in its own bucket and, as a key-only
+    # copy, in the next one.
+    copies = F.explode(F.array(
+        F.struct(bucket.alias("b"), F.lit(True).alias("native")),
+        F.struct((bucket + 1).alias("b"), F.lit(False).alias("native")))).alias("_copy")
+    keys = {key, ts, *tie_break}
+    both = df.select(*cols, copies).select(
+        *[F.col(c) if c in keys else F.when(F.col("_copy.native"), F.col(c)).alias(c) for c in cols],
+        F.col("_copy.b").alias("_bucket"), F.col("_copy.native").alias("_native"))
     w = Window.partitionBy(key, "_bucket").orderBy(ts, *tie_break)
     prev = F.col("_prev")
     keep = F.col("_native") & (prev.isNull()
