@@ -51,10 +51,16 @@ def _member(x: Column, words) -> Column:
 
 
 def _lookup(tokens: Column, d: dict) -> Column:
-    """Tokens paired with their lexicon value (null when absent)."""
+    """Tokens paired with their lexicon value (null when absent). A hash-set
+    test comes first, so the constant map is searched only for hits."""
     m = _const_map(d)
-    return F.transform(tokens, lambda t: F.struct(
-        t.alias("t"), F.try_element_at(m, t).cast("long").alias("p")))
+    keys = sorted(d)
+
+    def pair(t):
+        value = F.when(_member(t, keys), F.try_element_at(m, t)) if keys else F.lit(None)
+        return F.struct(t.alias("t"), value.cast("long").alias("p"))
+
+    return F.transform(tokens, pair)
 
 
 def polarity_of_tokens(tokens: Column, vocab: Vocabulary) -> Column:

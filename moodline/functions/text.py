@@ -34,26 +34,23 @@ def normalize_text(text: Column | str) -> Column:
     return F.regexp_replace(t, r"\r\n|\r|\n", " ")
 
 
-def word_alternation(words: Iterable[str]) -> str | None:
-    """A regex matching any of ``words`` as a whole run of letters, or None."""
-    entries = sorted({w for w in words if w and re.fullmatch(r"[a-z]+", w)},
-                     key=lambda w: (-len(w), w))
-    if not entries:
-        return None
-    return "(?<![a-z])(?:" + "|".join(re.escape(w) for w in entries) + ")(?![a-z])"
-
-
 def strip_words(clean_text: Column | str, words: Iterable[str]) -> Column:
     """Delete each whole word of ``words`` from cleaned text.
 
     A word is a maximal run of letters; the white space around a deleted word
-    stays. Entries match literally, and one constant pattern serves all rows.
-    Entries that are not plain runs of letters can never equal a word, so they
-    are left out of the pattern.
+    stays. The text is cut once into runs of letters and the runs between
+    them, each letter run is looked up in a constant hash set, and the pieces
+    are joined back: linear in the text length whatever the list size.
+    Entries match literally; entries that are not plain runs of letters can
+    never equal a word and are ignored.
     """
-    pattern = word_alternation(words)
+    entries = sorted({w for w in words if w and re.fullmatch(r"[a-z]+", w)})
     c = _col(clean_text)
-    return c if pattern is None else F.regexp_replace(c, pattern, "")
+    if not entries:
+        return c
+    pieces = F.regexp_extract_all(c, F.lit("[a-z]+|[^a-z]+"), 0)
+    kept = F.transform(pieces, lambda p: F.when(p.isin(entries), F.lit("")).otherwise(p))
+    return F.array_join(kept, "")
 
 
 def flatten_newlines(text: Column | str) -> Column:

@@ -83,8 +83,10 @@ def store_sentiment_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
 def tag_sentiment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Negative, positive and neutral stored posts per tag."""
     v = vocab(spark, base_dir)
-    scored = score_text(_posts(spark, base_dir).select("id", "text", "tags"), v,
-                        keep=["id", "tags"]).where(F.col("result").isNotNull())
+    # A null result comes only from a null text; filtering the text keeps
+    # the filter at the scan instead of re-running the scorer in it.
+    posts = _posts(spark, base_dir).where(F.col("text").isNotNull())
+    scored = score_text(posts.select("id", "text", "tags"), v, keep=["id", "tags"])
     return C.tag_sentiment_counts(_explode_tags(scored.select("tags", "result"), keep=["result"]))
 
 
