@@ -22,6 +22,8 @@ from moodline.llm.tables import corpus_table
 KINDS = ("email", "ip", "card", "phone")
 #: Documents from which the random field learns.
 TRAINING_ROWS = 2000
+#: Characters of each of them that are used.
+TRAINING_CHARS = 50_000
 #: Atoms (letter or digit runs, single other characters) of the longest span.
 MAX_ATOMS = 20
 EPOCHS = 30
@@ -211,8 +213,8 @@ def find_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
 
 def learn(docs: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray:
     """Train on the first ``rows`` texts of ``docs`` that hold a digit or an at sign."""
-    texts = docs.select("text").where(F.col("text").rlike("[0-9@]")).limit(rows).toLocalIterator()
-    return train([t for (t,) in texts])
+    held = docs.where(F.col("text").rlike("[0-9@]")).select(F.substring("text", 1, TRAINING_CHARS))
+    return train([t for (t,) in held.take(rows)])
 
 
 def personal_spans(text: Column, weights: np.ndarray) -> Column:

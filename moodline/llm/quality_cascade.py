@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from moodline.llm.tables import corpus_table, stored
 
 #: Documents on which rules are timed; they only decide the order of the rules.
-SAMPLE_ROWS = 1000
+SAMPLE_ROWS = 500
+#: Characters of each of them that are used.
+SAMPLE_CHARS = 50_000
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -102,7 +104,9 @@ def order_rules(docs: DataFrame, rules: dict[str, Rule], sample_rows: int = SAMP
     Measured on the first ``sample_rows`` rows of ``docs``; rules that reject
     nothing there come last, the cheapest first.
     """
-    sample = stored(docs.select("text").limit(sample_rows), "rule-sample")
+    # take() looks at no more partitions than it needs; limit() would start on all.
+    rows = docs.select(F.substring("text", 1, SAMPLE_CHARS)).take(sample_rows)
+    sample = stored(docs.sparkSession.createDataFrame(rows, "text string"), "rule-sample")
     gain = {}
     for name, rule in {"": lambda t, w: F.size(w) < 0, **rules}.items():
         rejected = sample.select(F.count_if(_let(words(F.col("text")), lambda w: rule(F.col("text"), w))))
