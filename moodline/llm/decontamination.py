@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.llm.tables import corpus_table
@@ -257,12 +257,18 @@ def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return benchmark_passages(corpus_table(spark, sf_dir, "documents"), corpus_table(spark, sf_dir, "benchmark"))
 
 
+def _holds_passage(text: Column, index: PassageIndex) -> Column:
+    """Whether ``text`` holds a passage of ``index``."""
+    @F.arrow_udf("boolean")
+    def search(texts: pa.Array) -> pa.Array:
+        rows = {r[0] for r in find_passages(texts.to_pylist(), index)}
+        return pa.array([i in rows for i in range(len(texts))])
+
+    return search(text)
+
+
 def drop_leaking_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark passage."""
     for index in filter(None, _indexes(corpus_table(spark, sf_dir, "benchmark"), Q, EDIT_RATE)):
-        @F.arrow_udf("boolean")
-        def leaks(texts: pa.Array, index: PassageIndex = index) -> pa.Array:
-            rows = {r[0] for r in find_passages(texts.to_pylist(), index)}
-            return pa.array([i in rows for i in range(len(texts))])
-        docs = docs.where(~leaks(F.col("text")))
+        docs = docs.where(~_holds_passage(F.col("text"), index))
     return docs
