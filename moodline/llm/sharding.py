@@ -96,14 +96,14 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs`` (doc_id, text).
 
     ``size`` is the text's UTF-8 bytes, none for null, plus ROW_BYTES. Rows with
-    equal texts share a shard; a null text is a text of its own. ``slot`` counts
+    equal texts share a shard; a null text counts as an empty one. ``slot`` counts
     the rows of a shard from 0 in the order of doc_id.
     """
     text = F.col("text")
     rows = stored(docs.select(
         "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES).cast("long").alias("size"),
         F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
-        F.coalesce(F.sha2(text, 256), F.sha2(F.lit("null"), 224)).alias("key")), "sizes")
+        F.sha2(F.coalesce(text, F.lit("")), 256).alias("key")), "sizes")
     groups = stored(rows.groupBy("key").agg(F.sum("size").alias("size")), "groups")
     cuts = F.array(*map(F.lit, minimax_cuts(groups, shards))).cast("array<string>")
     # Rows in order over many tasks; a row's place is its place in its task
