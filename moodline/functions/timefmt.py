@@ -23,8 +23,8 @@ def _col(c: Column | str) -> Column:
 
 def utc_wall(ts: Column | str) -> Column:
     """The UTC wall-clock value of an instant, as timestamp_ntz."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                              _col(ts).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def format_wire(ts: Column | str, pattern: str = WIRE_PATTERN) -> Column:

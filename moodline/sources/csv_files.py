@@ -13,18 +13,22 @@ from pyspark.sql import functions as F
 _CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8", "nullValue": "", "emptyValue": '""',
+    "encoding": "UTF-8",
 }
+# An empty field is null and a quoted empty field is an empty text. The reader
+# tells them apart only if its mark for null is not an empty text itself.
+_WRITE = {"nullValue": "", "emptyValue": '""'}
+_READ = {"nullValue": "\0"}
 
 
 def append_csv(rows: DataFrame, folder: str) -> None:
     """Append ``rows`` to a CSV folder; each new file starts with a header."""
-    rows.write.mode("append").options(**_CSV_OPTIONS).option("quoteAll", "false").csv(folder)
+    rows.write.mode("append").options(**_CSV_OPTIONS, **_WRITE).csv(folder)
 
 
 def read_csv_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All rows of a CSV folder written by ``append_csv``, headers skipped."""
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(folder)
+    return spark.read.options(**_CSV_OPTIONS, **_READ).schema(schema).csv(folder)
 
 
 def drop_header_lines(rows: DataFrame) -> DataFrame:
@@ -40,4 +44,4 @@ def drop_header_lines(rows: DataFrame) -> DataFrame:
 def read_export_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read an appended CSV export with its header, dropping repeated header
     lines; every column stays text, verbatim."""
-    return drop_header_lines(spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path))
+    return drop_header_lines(spark.read.options(**_CSV_OPTIONS, **_READ).schema(schema).csv(path))

@@ -30,19 +30,30 @@ def _is_string(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
 
 
+def _computed(df: DataFrame, *columns: Column) -> DataFrame:
+    """``df`` with computed ``columns`` that later filters use instead of computing them again."""
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def with_decoded(messages: DataFrame) -> DataFrame:
     """Messages (Kafka columns) plus typed post fields and a reject reason.
 
     ``reason`` is null for accepted messages, else the first failing check
     in the order bad_json, missing_id, missing_text, bad_created_at.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     s = F.col("value").cast("string")
-    v = F.try_parse_json(s)
-    parsed = messages.select(
-        "*",
-        (F.col("value").isNotNull() & F.coalesce(F.is_valid_utf8(s), F.lit(False))
-         & v.isNotNull() & s.rlike(r"^[ \t\n\r]*\{")).alias("_object"),
-        v.alias("_v"))
+    # The parser ignores what follows a value, so the text stands in an array
+    # before a 0: anything after the object then breaks or lengthens the array.
+    v = F.try_parse_json(F.concat(F.lit("["), s, F.lit(",0]")))
+    parsed = _computed(messages, v.alias("_v"), s.alias("_s"))
+    alone = (F.coalesce(F.try_variant_get("_v", "$[1]", "string") == "0", F.lit(False))
+             & F.try_variant_get("_v", "$[2]", "variant").isNull())
+    parsed = parsed.select(
+        *messages.columns,
+        (F.col("value").isNotNull() & F.coalesce(F.is_valid_utf8("_s"), F.lit(False))
+         & alone & F.col("_s").rlike(r"^[ \t\n\r]*\{")).alias("_object"),
+        F.try_variant_get("_v", "$[0]", "variant").alias("_v"))
     pv = F.col("_v")
     fid, ftext, ftags, fcreated, fwith = (_field(pv, n) for n in
                                           ("id", "text", "tags", "created_at", "withheld"))
@@ -57,15 +68,14 @@ def with_decoded(messages: DataFrame) -> DataFrame:
               .when(~ok_text, "missing_text")
               .when(~F.coalesce(ok_created, F.lit(False)), "bad_created_at"))
     withheld = F.when(fwith.isNotNull() & ~F.is_variant_null(fwith), F.to_json(fwith))
-    return parsed.select(
-        "*",
+    return _computed(
+        parsed,
         id_s.alias("id"),
         F.try_variant_get(ftext, "$", "string").alias("text"),
         F.when(_is_string(ftags), F.try_variant_get(ftags, "$", "string")).alias("tags"),
         created.alias("created_at"),
         withheld.alias("withheld"),
-        reason.alias("reason"),
-    ).drop("_v", "_object")
+        reason.alias("reason")).drop("_v", "_object")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

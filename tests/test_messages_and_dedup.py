@@ -133,3 +133,33 @@ def test_first_delivery_keeps_earliest_own_fields(spark):
                                      "kafka_partition int, kafka_offset long, text string")
     got = {r.id: r.text for r in first_delivery(df).collect()}
     assert got == {"a": "first", "b": "only"}
+
+
+def test_decoding_takes_exactly_one_object(spark):
+    # Made-up messages: one good object, then the same with something after it.
+    good = '{"id":"1","id":"2","text":"t","created_at":"2026-03-01T00:00:00.000Z"}'
+    values = [good, " " + good + " ", good + " junk", good + good, good + "}", good + "," + good, good + ",0"]
+    rows = [(None, v.encode(), "t", 0, i, None) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    from moodline.sources import messages as M
+    assert sorted((r.kafka_offset, r.id) for r in M.decode_messages(df).collect()) == [(0, "2"), (1, "2")]
+    assert {r.reason for r in M.quarantine_rejects(df).collect()} == {"bad_json"}
+
+
+def test_wire_time_is_utc_at_clock_change(spark):
+    from pyspark.sql import functions as F
+    from moodline.functions.timefmt import format_wire
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark.range(1).select(format_wire(F.timestamp_seconds(F.lit(1762065000)))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got.startswith("2025-11-02T06:30:00")
+
+
+def test_csv_folder_keeps_empty_text(spark, scratch):
+    from moodline.sources.csv_files import append_csv, read_csv_folder
+    rows = [("a", ""), ("b", None), ("c", 'say "x", y')]
+    append_csv(spark.createDataFrame(rows, "user string, text string"), f"{scratch}/csv")
+    assert sorted(map(tuple, read_csv_folder(spark, f"{scratch}/csv", "user string, text string").collect())) == rows
