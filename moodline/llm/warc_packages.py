@@ -211,7 +211,8 @@ def read_records(packages: DataFrame) -> DataFrame:
 
     names = ["page_id", "url", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"]
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary(), pa.int64(), pa.string()]
-    return packages.select("path").repartition("path").mapInArrow(read, (
+    # A number of its own for each package: small rows would else end in one task.
+    return packages.select("path").repartition(max(1, packages.count())).mapInArrow(read, (
         "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, "
         "payload_digest string"))
 
