@@ -49,8 +49,8 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
     return high
 
 
-def _open_ranges(sizes: list[int], counts: list[int], shards: int) -> list[int]:
-    """Ranges of several groups in which a cut may fall.
+def _open_ranges(sizes: list[int], counts: list[int], shards: int, floor: int) -> tuple[list[int], int]:
+    """Ranges of several groups in which a cut may fall, and a lower bound of the capacity.
 
     Moving cuts to the ends of ranges costs at most the widest range, which
     bounds the capacity from below; cuts move on as capacity grows, so the
@@ -58,7 +58,7 @@ def _open_ranges(sizes: list[int], counts: list[int], shards: int) -> list[int]:
     """
     ends = [0, *accumulate(sizes)]
     most = smallest_capacity(sizes, shards)
-    least = most - max([0, *(s for s, n in zip(sizes, counts) if n > 1)])
+    least = max(floor, most - max([0, *(s for s, n in zip(sizes, counts) if n > 1)]))
     found, first, last = set(), 0, 0
     for _ in range(shards - 1):
         first, last = ends[bisect_right(ends, first + least) - 1], last + most
@@ -67,7 +67,7 @@ def _open_ranges(sizes: list[int], counts: list[int], shards: int) -> list[int]:
                 break
             if counts[i] > 1:
                 found.add(i)
-    return sorted(found)
+    return sorted(found), least
 
 
 def minimax_cuts(groups: DataFrame, shards: int = SHARDS, digits: int = DIGITS) -> list[str]:
@@ -79,10 +79,11 @@ def minimax_cuts(groups: DataFrame, shards: int = SHARDS, digits: int = DIGITS)
         return [tuple(r)[1:] for r in rows.groupBy(F.substring("key", 1, length)).agg(
             F.min("key"), F.sum("size"), F.count("*")).collect()]
 
-    ranges = sorted(sums(groups, digits))
+    ranges, least = sorted(sums(groups, digits)), 0
     while True:
         sizes, counts = [r[1] for r in ranges], [r[2] for r in ranges]
-        wide = _open_ranges(sizes, counts, shards)
+        # The bound never falls, so a range that was left whole is not opened later.
+        wide, least = _open_ranges(sizes, counts, shards, least)
         if not wide:
             return [ranges[i][0] for i in fill([0, *accumulate(sizes)], smallest_capacity(sizes, shards))]
         inside = groups.where(F.substring("key", 1, digits).isin([ranges[i][0][:digits] for i in wide]))
