@@ -49,25 +49,24 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
     return high
 
 
-def _open_ranges(sizes: list[int], counts: list[int], shards: int, floor: int) -> tuple[list[int], int]:
-    """Ranges of several groups in which a cut may fall, and a lower bound of the capacity.
+def _open_ranges(sizes: list[int], divisible: list[bool], shards: int) -> set[int]:
+    """The ``divisible`` ranges in which a cut may fall; in the others none can.
 
-    Moving cuts to the ends of ranges costs at most the widest range, which
-    bounds the capacity from below; cuts move on as capacity grows, so the
+    Moving cuts to the ends of ranges costs at most the widest divisible range,
+    which bounds the capacity from below; cuts move on as capacity grows, so the
     least and the most capacity bound each cut.
     """
     ends = [0, *accumulate(sizes)]
     most = smallest_capacity(sizes, shards)
-    least = max(floor, most - max([0, *(s for s, n in zip(sizes, counts) if n > 1)]))
-    found, first, last = set(), 0, 0
+    widest = max([0, *(s for s, d in zip(sizes, divisible) if d)])
+    least = max(most - widest, -(-ends[-1] // shards))
+    found: set[int] = set()
+    first, last = 0, 0
     for _ in range(shards - 1):
         first, last = ends[bisect_right(ends, first + least) - 1], last + most
-        for i in range(bisect_right(ends, first) - 1, len(sizes)):
-            if ends[i] >= last:
-                break
-            if counts[i] > 1:
-                found.add(i)
-    return sorted(found), least
+        window = range(bisect_right(ends, first) - 1, min(len(sizes), bisect_right(ends, last)))
+        found.update(i for i in window if divisible[i])
+    return found
 
 
 def minimax_cuts(groups: DataFrame, shards: int = SHARDS, digits: int = DIGITS) -> list[str]:
@@ -75,21 +74,20 @@ def minimax_cuts(groups: DataFrame, shards: int = SHARDS, digits: int = DIGITS)
 
     ``groups`` has ``key``, evenly spread hex digits that occur once each, and ``size``.
     """
-    def sums(rows: DataFrame, length: int) -> list[tuple[str, int, int]]:
+    def sums(rows: DataFrame, length: int) -> list[tuple[str, int, bool]]:
         return [tuple(r)[1:] for r in rows.groupBy(F.substring("key", 1, length)).agg(
-            F.min("key"), F.sum("size"), F.count("*")).collect()]
+            F.min("key"), F.sum("size"), F.count("*") > 1).collect()]
 
-    ranges, least = sorted(sums(groups, digits)), 0
+    ranges = sorted(sums(groups, digits))
     while True:
-        sizes, counts = [r[1] for r in ranges], [r[2] for r in ranges]
-        # The bound never falls, so a range that was left whole is not opened later.
-        wide, least = _open_ranges(sizes, counts, shards, least)
+        sizes = [size for _, size, _ in ranges]
+        wide = _open_ranges(sizes, [divisible for *_, divisible in ranges], shards)
         if not wide:
             return [ranges[i][0] for i in fill([0, *accumulate(sizes)], smallest_capacity(sizes, shards))]
         inside = groups.where(F.substring("key", 1, digits).isin([ranges[i][0][:digits] for i in wide]))
         digits += 1
-        closed = [r for i, r in enumerate(ranges) if i not in set(wide)]
-        # A range that stays closed keeps its old length, so its digits never match again.
+        # No cut can fall inside the other ranges, so they stay whole from here on.
+        closed = [(key, size, False) for i, (key, size, _) in enumerate(ranges) if i not in wide]
         ranges = sorted(closed + sums(inside, digits))
 
 
