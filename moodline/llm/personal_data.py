@@ -201,12 +201,14 @@ def _marginals(n: int, spans: list[tuple[int, int, list[float]]], scores: np.nda
 def find_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and all spans: those and the field's that overlap none of them."""
     base = pattern_spans(text)
-    more = []
+    taken, more = bytearray(len(text)), []
+    for a, b, _ in base:
+        taken[a:b] = b"\1" * (b - a)
     for start, atoms in _windows(text):
         if spans := _candidates(atoms):
             ends = np.cumsum([start, *map(len, atoms)]).tolist()
             for i, j, kind in _best(len(atoms), spans, weights):
-                if all(ends[j] <= a or b <= ends[i] for a, b, _ in base):
+                if 1 not in taken[ends[i]:ends[j]]:
                     more.append((ends[i], ends[j], KINDS[kind]))
     return base, sorted(base + more, key=lambda s: (s[0], KINDS.index(s[2])))
 
