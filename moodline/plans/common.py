@@ -20,6 +20,15 @@ def vocab(spark: SparkSession, base_dir: str, with_lexicon: bool = True) -> Voca
     return vocabulary(words, lex)
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` with its rows passed through a generator.
+
+    Spark copies a computed column into every filter on it and runs both. It
+    moves no filter below a generator, so after this the column is computed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def id_number(c: str | Column = "id") -> Column:
     """A decimal post id as a number (up to 20 digits); null if not numeric."""
     col = F.col(c) if isinstance(c, str) else c

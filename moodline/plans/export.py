@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions import scoring as S
 from moodline.functions.text import first_sentence
-from moodline.plans.common import table, vocab
+from moodline.plans.common import computed_once, table, vocab
 from moodline.sources.csv_files import drop_header_lines
 
 
@@ -32,13 +32,13 @@ def analyze_export_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_neutral_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Analysed rows without those of polarity exactly 0 (0.0 or -0.0);
     rows without a polarity stay."""
-    a = analyze_export_table(spark, base_dir)
+    a = computed_once(analyze_export_table(spark, base_dir))
     return a.where(F.col("polarity").isNull() | (F.col("polarity") != 0.0))
 
 
 def offline_sentiment_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts per polarity label, ordered by label."""
-    a = analyze_export_table(spark, base_dir).where(F.col("analysis").isNotNull())
+    a = computed_once(analyze_export_table(spark, base_dir)).where(F.col("analysis").isNotNull())
     return a.groupBy("analysis").agg(F.count(F.lit(1)).alias("n")).orderBy("analysis")
 
 

@@ -1,7 +1,8 @@
 """Jobs over reply-search results: addressed posts, replies and threads.
 
 The search results hold whole repeated rows (overlapping result pages), so
-each job first keeps one row per id. Account handles compare ignoring case.
+each job keeps one row per id, after filters that hold for all copies alike.
+Account handles compare ignoring case.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ def addressed_to(posts: DataFrame, account: str) -> DataFrame:
 def posts_to_account(spark: SparkSession, base_dir: str, account: str | None = None) -> DataFrame:
     """Posts addressed to one account (default: the busiest), one per id."""
     account = account if account is not None else busiest_account(spark, base_dir)
-    return addressed_to(search_posts(spark, base_dir), account).select(*REPLY_COLUMNS)
+    found = addressed_to(table(spark, base_dir, "reply_search"), account)
+    return one_per_id(found).select(*REPLY_COLUMNS)
 
 
 def newest(posts: DataFrame, n: int = 100) -> DataFrame:
@@ -72,7 +74,7 @@ def replies_to(posts: DataFrame, targets: DataFrame) -> DataFrame:
 def replies_to_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every post that replies directly to one of the target posts."""
     targets = target_ids(table(spark, base_dir, "reply_targets"))
-    return replies_to(search_posts(spark, base_dir), targets).select(*REPLY_COLUMNS)
+    return one_per_id(replies_to(table(spark, base_dir, "reply_search"), targets)).select(*REPLY_COLUMNS)
 
 
 def reply_threads_to_targets(spark: SparkSession, base_dir: str,
@@ -88,8 +90,9 @@ def reply_threads_to_targets(spark: SparkSession, base_dir: str,
     """
     shared_dir(spark)
     targets = target_ids(table(spark, base_dir, "reply_targets"))
-    posts = (search_posts(spark, base_dir).where(F.col("in_reply_to_id").isNotNull())
-             .select("id", "in_reply_to_id"))
+    links = table(spark, base_dir, "reply_search").where(F.col("in_reply_to_id").isNotNull())
+    # Every level reads these links again.
+    posts = one_per_id(links.select("id", "in_reply_to_id")).checkpoint()
     level = (replies_to(posts, targets)
              .select("id", F.col("in_reply_to_id").alias("target_id"), F.lit(1).alias("depth"))
              .checkpoint())

@@ -17,7 +17,7 @@ from moodline.functions.text import normalize_text, strip_words
 from moodline.functions.timefmt import day_of_week, format_wire, parse_wire, millis
 from moodline.operators import counts as C
 from moodline.operators.scoring import score_text
-from moodline.plans.common import id_number, table, vocab
+from moodline.plans.common import computed_once, id_number, table, vocab
 from moodline.sources import messages as M
 from moodline.sources.replay import replay_messages
 
@@ -92,7 +92,7 @@ def tag_sentiment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def posts_of_class(spark: SparkSession, base_dir: str, sentiment: str = "negative") -> DataFrame:
     """Scored posts of one sentiment: negative, positive or neutral."""
-    scored = store_sentiment_scoring(spark, base_dir)
+    scored = computed_once(store_sentiment_scoring(spark, base_dir))
     neg, pos = F.col("negative_score"), F.col("positive_score")
     cond = {"negative": neg > pos, "positive": neg < pos, "neutral": neg == pos}[sentiment]
     return scored.where(cond).select("id", "text", "sentiment_class", "negative_score",
@@ -120,7 +120,7 @@ def lexicon_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def valid_score_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts with a sentiment signal: unequal hit counts, or ties above zero."""
-    hits = lexicon_hit_counts(spark, base_dir)
+    hits = computed_once(lexicon_hit_counts(spark, base_dir))
     p, n = F.col("positive_hits"), F.col("negative_hits")
     return hits.where((p != n) | ((p == n) & (p > 0))).select("id", "positive_hits", "negative_hits")
 
@@ -187,7 +187,7 @@ def approx_polarity_quantiles(spark: SparkSession, base_dir: str,
     ``percentile_approx`` keeps a bounded sketch per partition and merges
     them, and always returns a value that occurs in the data.
     """
-    pol = post_polarity(spark, base_dir).where(F.col("polarity").isNotNull())
+    pol = computed_once(post_polarity(spark, base_dir)).where(F.col("polarity").isNotNull())
     qs = pol.agg(F.percentile_approx("polarity", list(probs), accuracy).alias("qs"))
     return qs.select(F.posexplode("qs").alias("i", "polarity")).select(
         F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1).alias("q"),

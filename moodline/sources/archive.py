@@ -73,12 +73,12 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 def append_archive(spark: SparkSession, rows: DataFrame, root: str,
                    max_records_per_file: int = 1_000_000) -> bool:
     """Append archive rows in the partitioned layout. Returns False (and
-    writes nothing) for an empty batch. Rows are grouped by folder first so
-    each task writes few files."""
+    writes nothing) for an empty batch. Rows are rebalanced by folder, so each
+    folder gets few files and several tasks share a large one."""
     rows = rows.select(*ARCHIVE_COLUMNS)
     if rows.isEmpty():
         return False
-    (rows.repartition(*ARCHIVE_PARTITIONS)
+    (rows.hint("rebalance", *ARCHIVE_PARTITIONS)
      .write.mode("append").partitionBy(*ARCHIVE_PARTITIONS)
      .option("maxRecordsPerFile", max_records_per_file)
      .parquet(current_location(spark, root)))

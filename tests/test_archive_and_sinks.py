@@ -44,6 +44,21 @@ def test_idempotent_append_twice_equals_once(spark, scratch):
     assert got == [("t", 0, 0), ("t", 0, 0), ("t", 0, 1), ("t", 0, 2), ("t", 1, 5)]
 
 
+def test_several_tasks_write_a_large_folder(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    try:
+        many = spark.range(0, 20_000, 1, 8).select(
+            F.col("id").cast("string").alias("id"), F.sha2(F.col("id").cast("string"), 256).alias("text"),
+            F.lit("a;").alias("tags"), F.lit(T0).alias("created_at"), F.lit(0).cast("long").alias("from_offset"),
+            F.lit(20_000).cast("long").alias("until_offset"), F.col("id").alias("kafka_offset"),
+            F.lit("t").alias("topic"), F.lit(0).alias("kafka_partition"), F.lit(1).alias("day_of_week"))
+        A.append_archive(spark, many, f"{scratch}/archive")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(data_files(f"{scratch}/archive")) > 1
+    assert A.read_archive(spark, f"{scratch}/archive").count() == 20_000
+
+
 def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
     root = f"{scratch}/archive"
     for i in range(6):
@@ -67,13 +82,14 @@ def test_upsert_by_key_and_by_batch(spark, scratch):
     path = f"{scratch}/scores"
     b1 = spark.createDataFrame([("k1", 1), ("k2", 1)], "k string, v int")
     b2 = spark.createDataFrame([("k2", 2), ("k3", 2)], "k string, v int")
-    for b in (b1, b2, b1, b2):
-        upsert.append_write(b, path)
+    for seq, b in enumerate((b1, b2, b1, b2)):
+        upsert.append_write(b, path, seq)
     got = sorted(map(tuple, upsert.read_latest_by_key(spark, path, ["k"]).collect()))
     assert got == [("k1", 1), ("k2", 2), ("k3", 2)]
     path2 = f"{scratch}/counts"
-    upsert.append_write(spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "w int, tag string"), path2)
-    upsert.append_write(spark.createDataFrame([(1, "a")], "w int, tag string"), path2)
+    upsert.append_write(spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d")], "w int, tag string"), path2, 0)
+    upsert.append_write(spark.createDataFrame([(1, "a")], "w int, tag string"), path2, 1,
+                        batches=spark.createDataFrame([(1,), (3,)], "w int"))
     got = sorted(map(tuple, upsert.read_latest_by_batch(spark, path2, ["w"]).collect()))
     assert got == [(1, "a"), (2, "c")]
 

@@ -51,6 +51,14 @@ def test_reply_threads_match_brute_force(spark, scratch, monkeypatch):
     assert got["r4"] == ("T2", 1) and got["r5"] == ("T1", 4) and "x1" not in got
 
 
+def test_filters_stand_below_the_dedup(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    for df in (replies.posts_to_account(spark, base, "someone"), replies.replies_to_targets(spark, base)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        dedup = plan.index("Aggregate [id#")
+        assert max(plan.find("lower(to_account"), plan.find("Join LeftSemi")) > dedup
+
+
 @pytest.fixture(scope="module")
 def fitted(spark, data_dir):
     base = f"{data_dir}/sf0.1"

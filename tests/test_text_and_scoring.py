@@ -181,3 +181,18 @@ def test_default_scoring_plan_has_no_python(spark, data_dir):
     plan = store.store_sentiment_scoring(spark, f"{data_dir}/sf0.01")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_filters_do_not_repeat_the_scorer(spark, data_dir):
+    from moodline.plans import export, store
+    base = f"{data_dir}/sf0.001"
+
+    def folds(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("aggregate(")
+
+    scored = folds(store.store_sentiment_scoring(spark, base))
+    assert folds(store.posts_of_class(spark, base)) == scored
+    assert folds(store.valid_score_posts(spark, base)) == 1
+    assert folds(store.approx_polarity_quantiles(spark, base)) == folds(store.post_polarity(spark, base))
+    for job in (export.drop_neutral_rows, export.offline_sentiment_report):
+        assert folds(job(spark, base)) == folds(store.post_polarity(spark, base))
