@@ -35,10 +35,11 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     less the more they are; so a frequent line neither makes many rows nor
     outweighs a rare one. Earlier means a smaller message_id.
     """
-    lines = messages.where("message_id is not null").select(
+    lines = stored(messages.where("message_id is not null").select(
         "message_id", F.explode(quote_lines(F.col("text"))).alias("q")).select(
         "message_id", "q.depth", _passage(F.col("q.line")).alias("passage")).where("passage <> ''").select(
-        "message_id", "depth", F.xxhash64("passage").alias("hash"), F.char_length("passage").alias("chars"))
+        "message_id", "depth", F.xxhash64("passage").alias("hash"), F.char_length("passage").alias("chars")),
+        "quote-lines")
     written = lines.where("depth = 0").groupBy("hash").agg(F.min("message_id").alias("first"), F.count("*").alias("n"))
     quoted = lines.where("depth > 0").join(written, "hash").where("first < message_id")
     found = quoted.groupBy("message_id", "depth", "first").agg(F.sum(F.col("chars") / F.col("n")).alias("weight"))
