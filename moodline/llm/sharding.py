@@ -12,7 +12,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodline.llm.tables import corpus_table, stored
@@ -22,6 +22,8 @@ SHARDS = 24
 ROW_BYTES = 8
 #: Hex digits of the group keys that tell the first ranges apart.
 DIGITS = 3
+#: Times the mean size from which a range is divided whether or not a cut may fall in it.
+WIDE = 4
 
 
 def fill(ends: list[int], capacity: int) -> list[int]:
@@ -53,19 +55,30 @@ def _open_ranges(sizes: list[int], divisible: list[bool], shards: int) -> set[in
     """The ``divisible`` ranges in which a cut may fall; in the others none can.
 
     Moving cuts to the ends of ranges costs at most the widest divisible range,
-    which bounds the capacity from below; cuts move on as capacity grows, so the
-    least and the most capacity bound each cut.
+    and what is not divided fits in a shard; both bound the capacity from below.
+    Each cut lies one capacity after the one before it, or where the range
+    begins that cannot be divided there. A large one may fall on either side of
+    a cut, so the places where a cut may be are a list of spans.
     """
     ends = [0, *accumulate(sizes)]
     most = smallest_capacity(sizes, shards)
     widest = max([0, *(s for s, d in zip(sizes, divisible) if d)])
-    least = max(most - widest, -(-ends[-1] // shards))
+    least = max([most - widest, -(-ends[-1] // shards), *(s for s, d in zip(sizes, divisible) if not d)])
     found: set[int] = set()
-    first, last = 0, 0
+    spans = [(0, 0)]
     for _ in range(shards - 1):
-        first, last = ends[bisect_right(ends, first + least) - 1], last + most
-        window = range(bisect_right(ends, first) - 1, min(len(sizes), bisect_right(ends, last)))
-        found.update(i for i in window if divisible[i])
+        reached: list[tuple[int, int]] = []
+        for first, last in spans:
+            for i in range(bisect_right(ends, first + least) - 1, min(len(sizes), bisect_right(ends, last + most))):
+                if divisible[i]:
+                    found.add(i)
+                reached.append((ends[i], min(ends[i + 1], last + most) if divisible[i] else ends[i]))
+        spans = []
+        for first, last in sorted(reached):
+            if spans and first - spans[-1][1] <= widest:
+                spans[-1] = spans[-1][0], max(spans[-1][1], last)
+            else:
+                spans.append((first, last))
     return found
 
 
@@ -73,22 +86,31 @@ def minimax_cuts(groups: DataFrame, shards: int = SHARDS, digits: int = DIGITS)
     """Keys at which the shards after the first begin, at most ``shards - 1``.
 
     ``groups`` has ``key``, evenly spread hex digits that occur once each, and ``size``.
+    A range far wider than most holds a large group; it alone is divided until
+    that group is a range of its own, so that it does not blur where cuts may fall.
     """
-    def sums(rows: DataFrame, length: int) -> list[tuple[str, int, bool]]:
-        return [tuple(r)[1:] for r in rows.groupBy(F.substring("key", 1, length)).agg(
-            F.min("key"), F.sum("size"), F.count("*") > 1).collect()]
+    def sums(start: Column) -> list[tuple[str, str, int, bool]]:
+        return [tuple(r) for r in groups.groupBy(start.alias("start")).agg(
+            F.min("key"), F.sum("size"), F.count("*") > 1).where("start is not null").collect()]
 
-    ranges = sorted(sums(groups, digits))
+    def divided(starts: list[str]) -> list[tuple[str, str, int, bool]]:
+        return sums(F.coalesce(*(F.when(
+            F.substring("key", 1, n).isin([s for s in starts if len(s) == n]), F.substring("key", 1, n + 1))
+            for n in sorted(set(map(len, starts))))))
+
+    ranges = sorted(sums(F.substring("key", 1, digits)))
+    wide = WIDE * sum(size for *_, size, _ in ranges) / 16 ** digits
     while True:
-        sizes = [size for _, size, _ in ranges]
-        wide = _open_ranges(sizes, [divisible for *_, divisible in ranges], shards)
-        if not wide:
-            return [ranges[i][0] for i in fill([0, *accumulate(sizes)], smallest_capacity(sizes, shards))]
-        inside = groups.where(F.substring("key", 1, digits).isin([ranges[i][0][:digits] for i in wide]))
-        digits += 1
-        # No cut can fall inside the other ranges, so they stay whole from here on.
-        closed = [(key, size, False) for i, (key, size, _) in enumerate(ranges) if i not in wide]
-        ranges = sorted(closed + sums(inside, digits))
+        sizes, divisible = [r[2] for r in ranges], [r[3] for r in ranges]
+        inside = {i for i, size in enumerate(sizes) if divisible[i] and size > wide}
+        if not inside:
+            inside = _open_ranges(sizes, divisible, shards)
+            if not inside:
+                return [ranges[i][1] for i in fill([0, *accumulate(sizes)], smallest_capacity(sizes, shards))]
+            # No cut can fall inside the other ranges, so they stay whole from here on.
+            ranges = [r if i in inside else (*r[:3], False) for i, r in enumerate(ranges)]
+            wide /= 16
+        ranges = sorted([r for i, r in enumerate(ranges) if i not in inside] + divided([ranges[i][0] for i in inside]))
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:

@@ -147,6 +147,19 @@ def test_cuts_equal_those_over_all_groups(spark, docs):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("share", [1 / 3, 0.03])
+def test_large_groups_leave_the_other_ranges_whole(spark, monkeypatch, share):
+    sizes = [100] * 20_000
+    sizes[7] = round(sum(sizes) * share / (1 - share))
+    groups = sorted((hashlib.sha256(str(i).encode()).hexdigest(), s) for i, s in enumerate(sizes))
+    sizes = [s for _, s in groups]
+    want = [groups[i][0] for i in sharding.fill([0, *accumulate(sizes)], sharding.smallest_capacity(sizes, 24))]
+    seen, find = [], sharding._open_ranges
+    monkeypatch.setattr(sharding, "_open_ranges", lambda s, *rest: seen.append(len(s)) or find(s, *rest))
+    assert sharding.minimax_cuts(spark.createDataFrame(groups, "key string, size long"), digits=2) == want
+    assert max(seen) < 5000
+
+
 def test_longest_rule_and_low_bound_decide(spark):
     pages = spark.createDataFrame(enumerate(
         ["http://A.example.com/en/1?q", "https://www.example.com/en/1", "http://x.net/fr/", "http://bad.org/a", "no url", None,
