@@ -3,8 +3,9 @@
 A host's share of bad pages is estimated from labelled pages. Hosts with few
 labels borrow from their registered domain, and that from its suffix: each
 level's beta posterior is the prior of the level below, with a weight estimated
-from how much the level's members differ (empirical Bayes). A host is blocked
-only if even a low bound of its share is over a limit.
+from how much the level's members differ (empirical Bayes). A host without
+labels takes the estimate of its domain, else its suffix, else all domains. A
+host is blocked only if even a low bound of its share is over a limit.
 """
 
 from __future__ import annotations
@@ -74,35 +75,56 @@ def _shrunk(counts: DataFrame, priors: DataFrame | None, up: str | None) -> Data
                               "weight": weight + F.col("n")}).drop("prior")
 
 
-def host_reputation(labelled: DataFrame) -> DataFrame:
-    """``host, mean, low``: the expected share of bad pages and its lower bound.
+def _bounded(shares: DataFrame, name: str) -> DataFrame:
+    """``name, mean, low`` of what ``_shrunk`` returns."""
+    spread = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
+    return shares.select(name, "mean", F.greatest(F.lit(0.0), F.col("mean") - CAUTION * spread).alias("low"))
+
+
+def host_reputation(labelled: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``host, mean, low``: the expected share of bad pages and its lower bound for each of ``hosts``.
 
     ``labelled`` has host and bad (0 or 1), one row for each labelled page; rows
     with a null or an empty host are left out. The registered domain is taken to
-    be the last two labels of a host, the suffix the last one.
+    be the last two labels of a host, the suffix the last one. For domains
+    without labels, each labelled domain counts once and not by its pages: the
+    pages of one bad domain say little about others with its suffix.
     """
-    hosts = stored(labelled.where("host <> '' and bad is not null").groupBy("host").agg(
-        F.count("*").alias("n"), F.sum("bad").alias("bad")).select(
-        "host", F.substring_index("host", ".", -2).alias("domain"), F.substring_index("host", ".", -1).alias("suffix"),
-        "n", "bad"), "hosts")
-    domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    by_domain = _shrunk(domains, _shrunk(suffixes, None, None), "suffix")
-    by_host = _shrunk(hosts, by_domain, "domain")
-    spread = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
-    return by_host.select("host", "mean", F.greatest(F.lit(0.0), F.col("mean") - CAUTION * spread).alias("low"))
+    def levels(rows: DataFrame, *more: str) -> DataFrame:
+        return rows.select("host", F.substring_index("host", ".", -2).alias("domain"),
+                           F.substring_index("host", ".", -1).alias("suffix"), *more)
+
+    def total(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+
+    known = stored(levels(labelled.where("host <> '' and bad is not null").groupBy("host").agg(
+        F.count("*").alias("n"), F.sum("bad").alias("bad")), "n", "bad"), "hosts")
+    domains = total(known, "domain", "suffix")
+    by_domain = _shrunk(domains, _shrunk(total(domains, "suffix"), None, None), "suffix")
+    by_host = _shrunk(known, by_domain, "domain")
+    once = domains.select("suffix", F.lit(1).alias("n"), (F.col("bad") / F.col("n")).alias("bad"))
+    everywhere = once.agg(((F.coalesce(F.sum("bad"), F.lit(0)) + 1) / (F.count("*") + 2)).alias("mean"),
+                          (F.count("*") + 2).alias("weight"), F.lit("").alias("any"))
+    mean, low = _bounded(everywhere, "any").select("mean", "low").first()
+    found = levels(hosts.where("host <> ''").distinct())
+    shares = (("host", by_host), ("domain", by_domain), ("suffix", _shrunk(total(once, "suffix"), None, None)))
+    for name, share in shares:
+        found = found.join(_bounded(share, name).select(name, F.struct("mean", "low").alias(f"by_{name}")), name, "left")
+    best = F.coalesce("by_host", "by_domain", "by_suffix", F.struct(F.lit(mean).alias("mean"), F.lit(low).alias("low")))
+    # Stored, so that a join with many pages of one host can be split.
+    return stored(found.select("host", best["mean"].alias("mean"), best["low"].alias("low")), "reputations")
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules=RULES, max_bad: float = MAX_BAD) -> DataFrame:
     """``page_id, host, path, rule, verdict, bad_share`` for every row of ``pages`` (page_id, url).
 
     A rule decides where one fits. Else a host is blocked if the low bound of
-    its share of bad pages is over ``max_bad``; hosts without labels are allowed.
+    its share of bad pages is over ``max_bad``; URLs without a host are allowed.
     """
     url = F.col("url")
     parts = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
     ruled = parts.withColumn("r", matching_rule(F.col("host"), F.col("path"), rules))
-    known = host_reputation(labelled).withColumnRenamed("host", "known_host")
+    known = host_reputation(labelled, parts.select("host")).withColumnRenamed("host", "known_host")
     return ruled.join(known, F.col("host") == F.col("known_host"), "left").select(
         "page_id", "host", "path", "r.rule",
         F.coalesce("r.verdict", F.when(F.col("low") > max_bad, "block").otherwise("allow")).alias("verdict"),

@@ -172,6 +172,17 @@ def test_longest_rule_and_low_bound_decide(spark):
     assert got[4] == got[5] == ("", "", None, "allow")
 
 
+def test_hosts_without_labels_borrow_from_domain_and_suffix(spark):
+    hosts = ["new.bad.org", "new.good.org", "other.org", "new.spam", "new.else"]
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
+    labelled = spark.createDataFrame(
+        [("www.bad.org", 1), ("a.good.org", 0)] * 40 + [(f"{i}.spam", 1) for i in range(20)] * 5
+        + [(f"{i}.com", 0) for i in range(40)], "host string, bad int")
+    got = {r.host: r for r in host_reputation.judge_urls(pages, labelled).collect()}
+    assert [got[h].verdict for h in hosts] == ["block", "allow", "allow", "block", "allow"]
+    assert got["new.good.org"].bad_share < 0.1 < got["new.else"].bad_share < 0.5
+
+
 def test_archived_pages_come_back(spark, scratch):
     long = "<p>é</p>" * 40
     rows = [(3, "http://a/ b", long), (1, None, long), (2, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", "")]
