@@ -202,3 +202,29 @@ def test_quotes_order_a_conversation(spark):
     out = quotation_threads.build_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
     assert [tuple(r)[:4] for r in out] == [(1, 1, None, 0), (2, 1, 1, 1), (3, 1, 2, 2), (4, 4, None, 0), (5, 5, None, 0)]
     assert [r.text for r in out][1:3] == ["Yes, at noon.", "Fine."]
+
+
+def test_context_tells_equal_quoted_texts_apart(spark):
+    # Made-up messages: two conversations with the same answer, then replies that quote it.
+    rows = [(1, "Shall we meet on Monday?"), (2, "> Shall we meet on Monday?\nYes, please."),
+            (3, "Shall I bring tea?"), (4, "> Shall I bring tea?\nYes, please."),
+            (5, "> > Shall we meet on Monday?\n> Yes, please.\nAt noon."), (6, "> Yes, please.\nGreen or black?"),
+            (7, "Hello,\nthe room is taken.\nRegards"), (8, "Hello,\nthe hall is free.\nRegards"),
+            (9, "> the room is taken.\n> Regards\nA pity."), (10, "> > Shall I bring tea?\n> No such words.\nOh."),
+            (11, "Yes, please.")]
+    for tasks in (1, 8):
+        out = quotation_threads.link_quotes(spark.createDataFrame(rows, "message_id long, text string").repartition(tasks))
+        assert dict(map(tuple, out.collect())) == {2: 1, 4: 3, 5: 2, 6: 4, 9: 7, 10: 3}
+
+
+def test_latest_author_equals_search_over_all(spark):
+    rnd = random.Random(6)
+    rows = [(rnd.choice([1, 1, 1, 2, 3]), rnd.randrange(300), rnd.random() < 0.3) for _ in range(600)]
+    keys = spark.createDataFrame(rows, "hash long, message_id long, written boolean")
+    with pytest.MonkeyPatch.context() as patch:
+        # Many small tasks, so that a hash spans several.
+        split = type(keys).repartitionByRange
+        patch.setattr(type(keys), "repartitionByRange", lambda self, *by: split(self, 16, *by))
+        got = sorted(map(tuple, quotation_threads._latest_authors(keys).select("hash", "message_id", "author").collect()))
+    want = [(h, m, max((a for k, a, w in rows if w and k == h and a < m), default=None)) for h, m, w in rows if not w]
+    assert got == sorted(r for r in want if r[2] is not None)
