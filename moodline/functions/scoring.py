@@ -1,8 +1,8 @@
 """Lexicon scoring as column expressions over token arrays.
 
-The lexicon is a constant map and the word lists are constant sets, so a
-post is scored by array functions in the JVM, with no UDF, no explode and no
-shuffle. Each score is one left-to-right ``aggregate`` over the tokens whose
+The lexicon is a constant map and the word lists are constant sets (or, for
+large word tables, columns of each row), so a post is scored by array functions
+in the JVM, with no UDF, no explode and no shuffle. Each score is one left-to-right ``aggregate`` over the tokens whose
 accumulator carries the running sums and the two previous tokens, so the
 token array is built once and walked once. Scores are summed as integers and
 divided once, so a post whose hits cancel scores exactly 0.0.
@@ -47,12 +47,16 @@ def _const_map(d: dict) -> Column:
 
 
 def _member(x: Column, words) -> Column:
+    if isinstance(words, Column):
+        return F.coalesce(F.array_contains(words, x), F.lit(False))
     return F.coalesce(x.isin(sorted(words)), F.lit(False)) if words else F.lit(False)
 
 
 def _lookup(tokens: Column, d: dict) -> Column:
     """Tokens paired with their lexicon value (null when absent). A hash-set
     test comes first, so the constant map is searched only for hits."""
+    if isinstance(d, Column):
+        return F.transform(tokens, lambda t: F.struct(t.alias("t"), F.try_element_at(d, t).cast("long").alias("p")))
     m = _const_map(d)
     keys = sorted(d)
 

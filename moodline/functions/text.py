@@ -34,7 +34,7 @@ def normalize_text(text: Column | str) -> Column:
     return F.regexp_replace(t, r"\r\n|\r|\n", " ")
 
 
-def strip_words(clean_text: Column | str, words: Iterable[str]) -> Column:
+def strip_words(clean_text: Column | str, words: Iterable[str] | Column) -> Column:
     """Delete each whole word of ``words`` from cleaned text.
 
     A word is a maximal run of letters; the white space around a deleted word
@@ -42,15 +42,21 @@ def strip_words(clean_text: Column | str, words: Iterable[str]) -> Column:
     them, each letter run is looked up in a constant hash set, and the pieces
     are joined back: linear in the text length whatever the list size.
     Entries match literally; entries that are not plain runs of letters can
-    never equal a word and are ignored.
+    never equal a word and are ignored. ``words`` may be an array column.
     """
-    entries = sorted({w for w in words if w and re.fullmatch(r"[a-z]+", w)})
     c = _col(clean_text)
-    if not entries:
-        return c
+    if isinstance(words, Column):
+        def listed(piece: Column) -> Column:
+            return F.array_contains(words, piece)
+    else:
+        entries = sorted({w for w in words if w and re.fullmatch(r"[a-z]+", w)})
+        if not entries:
+            return c
+
+        def listed(piece: Column) -> Column:
+            return piece.isin(entries)
     pieces = F.regexp_extract_all(c, F.lit("[a-z]+|[^a-z]+"), 0)
-    kept = F.transform(pieces, lambda p: F.when(p.isin(entries), F.lit("")).otherwise(p))
-    return F.array_join(kept, "")
+    return F.array_join(F.transform(pieces, lambda p: F.when(listed(p), F.lit("")).otherwise(p)), "")
 
 
 def flatten_newlines(text: Column | str) -> Column:

@@ -5,16 +5,14 @@ the rows):
 
 * ``first_delivery`` is one aggregation keyed by id whose partial
   (map-side) step already reduces every id to one row per input partition.
-* ``idle_gap_dedup`` needs each delivery's predecessor. Rows are windowed by
-  (id, time bucket) instead of by id alone; each row is also copied, with its
-  key columns only, into the following bucket, so a predecessor within the
-  gap is always in the same window. A hot id is thus spread over as many
-  tasks as it has active buckets.
+* ``idle_gap_dedup`` divides time into spans as long as the gap. Within a span
+  every delivery but the first is a repeat, so one aggregation leaves one row
+  per id and span; only these are compared with the id's span before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ARRIVAL_ORDER = ("ingest_ts", "topic", "kafka_partition", "kafka_offset")
@@ -46,21 +44,17 @@ def idle_gap_dedup(df: DataFrame, key: str = "id", ts: str = "ingest_ts",
     dropped for lateness: order comes from the data, not from arrival in the
     job.
     """
-    cols = df.columns
-    t_us = F.unix_micros(F.col(ts))
-    bucket = F.floor(t_us / F.lit(gap_micros)).cast("long")
-    # One scan: each row is emitted in its own bucket and, as a key-only
-    # copy, in the next one.
-    copies = F.explode(F.array(
-        F.struct(bucket.alias("b"), F.lit(True).alias("native")),
-        F.struct((bucket + 1).alias("b"), F.lit(False).alias("native")))).alias("_copy")
-    keys = {key, ts, *tie_break}
-    both = df.select(*cols, copies).select(
-        *[F.col(c) if c in keys else F.when(F.col("_copy.native"), F.col(c)).alias(c) for c in cols],
-        F.col("_copy.b").alias("_bucket"), F.col("_copy.native").alias("_native"))
-    w = Window.partitionBy(key, "_bucket").orderBy(ts, *tie_break)
-    prev = F.col("_prev")
-    keep = F.col("_native") & (prev.isNull()
-                               | ((t_us - F.unix_micros(prev)) > F.lit(gap_micros)))
-    return (both.withColumn("_prev", F.lag(F.col(ts)).over(w))
-            .where(keep).select(*cols))
+    others = [c for c in df.columns if c not in (key, ts, *tie_break)]
+    time = F.unix_micros(ts)
+    spans = df.groupBy(key, span_start(ts, gap_micros).alias("_span")).agg(
+        F.min(F.struct(ts, *tie_break, *others)).alias("_first"), F.max(time).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(key).orderBy("_span"))
+    return (spans.select(key, "_first.*", before.alias("_before"))
+            .where(F.col("_before").isNull() | (time - F.col("_before") > gap_micros))
+            .select(*df.columns))
+
+
+def span_start(ts: str, micros: int) -> Column:
+    """Start of the span of ``micros`` that holds the time ``ts``, in microseconds."""
+    time = F.unix_micros(ts)
+    return time - F.pmod(time, F.lit(micros))

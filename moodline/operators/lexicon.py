@@ -1,30 +1,29 @@
 """Word lists and the weighted lexicon.
 
 ``load_word_lists`` and ``load_lexicon`` are plain DataFrame jobs. Scoring
-needs the words as constants inside its expressions; ``Vocabulary`` collects
-them only after checking that each table is below a row bound, so what is
-sent to the executors has a proven size. Larger lexicons are scored by the
-join path in ``moodline.operators.scoring``.
+looks words up in a ``Vocabulary``. Up to a bound of rows its words are
+constants inside the scoring expressions, so what is sent to the executors has a
+proven size. Larger word tables are joined: ``Vocabulary.on`` then gives each
+text the words of the tables that occur in it, and the same expressions look
+them up there.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.text import normalize_text
+from moodline.functions.text import normalize_text, polarity_tokens
 
 STOP, POSITIVE, NEGATIVE, NEGATOR, INTENSIFIER = (
     "stop", "positive", "negative", "negator", "intensifier")
 
-# Row bound above which word tables are not inlined into expressions.
-INLINE_LIMIT = 20_000
-
+LISTS = (STOP, POSITIVE, NEGATIVE, NEGATOR, INTENSIFIER)
 
-class VocabularyTooLarge(ValueError):
-    """A word table exceeds the bound for inlining into expressions."""
+# Rows up to which word tables are constants of the expressions.
+INLINE_LIMIT = 20_000
 
 
 def load_word_lists(word_lines: DataFrame) -> DataFrame:
@@ -69,54 +68,75 @@ def load_lexicon(sentiment_words: DataFrame, as_fraction: bool = True) -> DataFr
         (F.col("row.subjectivity") / scale).cast(cast).alias("subjectivity"))
 
 
-def _bounded_rows(df: DataFrame, limit: int, what: str) -> list:
-    n = df.count()
-    if n > limit:
-        raise VocabularyTooLarge(f"{what} has {n} rows, above the inline bound {limit}")
-    return df.collect()
+@dataclass(frozen=True)
+class Vocabulary:
+    """Word lists and lexicon weights as scoring looks them up.
+
+    ``polarity`` and ``subjectivity`` map words to integer hundredths. All are
+    constants, or columns that hold the words of each row's text.
+    """
+
+    stop: frozenset | Column = frozenset()
+    negator: frozenset | Column = frozenset()
+    intensifier: frozenset | Column = frozenset()
+    positive: frozenset | Column = frozenset()
+    negative: frozenset | Column = frozenset()
+    polarity: dict | Column = field(default_factory=dict)
+    subjectivity: dict | Column = field(default_factory=dict)
+
+    def on(self, df: DataFrame, text_col: str = "text") -> tuple[DataFrame, "Vocabulary"]:
+        """``df`` and the vocabulary to score its column ``text_col`` with."""
+        return df, self
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """Word lists and lexicon weights, small enough to inline as constants.
+class JoinedVocabulary:
+    """Word tables that are too large for constants.
 
-    ``polarity`` and ``subjectivity`` map words to integer hundredths.
+    ``words`` has one row per word: ``word``, ``lists``, ``polarity`` and ``subjectivity``.
     """
 
-    stop: frozenset = frozenset()
-    negator: frozenset = frozenset()
-    intensifier: frozenset = frozenset()
-    positive: frozenset = frozenset()
-    negative: frozenset = frozenset()
-    polarity: dict = field(default_factory=dict)
-    subjectivity: dict = field(default_factory=dict)
-
-    @classmethod
-    def from_tables(cls, word_lists: DataFrame | None = None,
-                    lexicon: DataFrame | None = None,
-                    limit: int = INLINE_LIMIT) -> "Vocabulary":
-        """Collect cleaned word lists (``load_word_lists``) and an integer
-        lexicon (``load_lexicon(as_fraction=False)``) after a size check."""
-        lists: dict[str, set] = {}
-        if word_lists is not None:
-            for r in _bounded_rows(word_lists, limit, "word lists"):
-                lists.setdefault(r["list_name"], set()).add(r["word"])
-        pol, subj = {}, {}
-        if lexicon is not None:
-            for r in _bounded_rows(lexicon, limit, "lexicon"):
-                pol[r["word"]] = int(r["polarity"])
-                if r["subjectivity"] is not None:
-                    subj[r["word"]] = int(r["subjectivity"])
-        return cls(stop=frozenset(lists.get(STOP, ())),
-                   negator=frozenset(lists.get(NEGATOR, ())),
-                   intensifier=frozenset(lists.get(INTENSIFIER, ())),
-                   positive=frozenset(lists.get(POSITIVE, ())),
-                   negative=frozenset(lists.get(NEGATIVE, ())),
-                   polarity=pol, subjectivity=subj)
+    words: DataFrame
+
+    def on(self, df: DataFrame, text_col: str = "text") -> tuple[DataFrame, Vocabulary]:
+        """``df`` with a column ``_words`` of what the tables say about each text, and a vocabulary over it.
+
+        Every distinct text is looked up once, so a text on very many rows costs
+        no more than others. Select the columns you need afterwards.
+        """
+        keyed = df.withColumn("_text_key", F.sha2(text_col, 256))
+        clean = normalize_text(text_col)
+        tokens = F.array_distinct(F.concat(F.split(clean, " "), F.regexp_extract_all(clean, F.lit("[a-z]+"), 0),
+                                           polarity_tokens(text_col)))
+        texts = keyed.where(F.col(text_col).isNotNull()).select("_text_key", text_col).dropDuplicates(["_text_key"])
+        found = texts.select("_text_key", F.explode(tokens).alias("word")).join(self.words, "word")
+
+        def held(name: str) -> Column:
+            return F.collect_list(F.when(F.array_contains("lists", name), F.col("word"))).alias(name)
+
+        def weights(name: str) -> Column:
+            return F.map_from_entries(F.collect_list(
+                F.when(F.col(name).isNotNull(), F.struct("word", name)))).alias(name)
+
+        known = found.groupBy("_text_key").agg(*map(held, LISTS), weights("polarity"), weights("subjectivity"))
+        packed = known.select("_text_key", F.struct(*known.columns[1:]).alias("_words"))
+        names = (*LISTS, "polarity", "subjectivity")
+        return (keyed.join(packed, "_text_key", "left").select(*df.columns, "_words"),
+                Vocabulary(**{n: F.col(f"_words.{n}") for n in names}))
 
 
 def vocabulary(word_lines: DataFrame, sentiment_words: DataFrame | None = None,
-               limit: int = INLINE_LIMIT) -> Vocabulary:
-    """Build the inline vocabulary straight from the raw tables."""
-    lex = load_lexicon(sentiment_words, as_fraction=False) if sentiment_words is not None else None
-    return Vocabulary.from_tables(load_word_lists(word_lines), lex, limit)
+               limit: int | None = None) -> Vocabulary | JoinedVocabulary:
+    """The vocabulary of the raw tables: constants up to ``limit`` words (INLINE_LIMIT), else joined."""
+    lists = load_word_lists(word_lines).groupBy("word").agg(F.collect_set("list_name").alias("lists"))
+    if sentiment_words is None:
+        words = lists.select("*", *(F.lit(None).cast("int").alias(c) for c in ("polarity", "subjectivity")))
+    else:
+        words = lists.join(load_lexicon(sentiment_words, as_fraction=False), "word", "full")
+    limit = INLINE_LIMIT if limit is None else limit
+    rows = words.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return JoinedVocabulary(words)
+    return Vocabulary(
+        **{name: frozenset(r["word"] for r in rows if name in (r["lists"] or ())) for name in LISTS},
+        **{name: {r["word"]: r[name] for r in rows if r[name] is not None} for name in ("polarity", "subjectivity")})

@@ -1,22 +1,27 @@
 """Score posts: clean, strip stop words, class, score pair and result.
 
 ``score_text`` is the narrow projection used by every job (batch table,
-archive history, stream micro-batch). It needs no shuffle: the vocabulary is
-inlined as constants after a size check.
+archive history, stream micro-batch). It needs no shuffle while the word tables
+are small enough to be constants.
 
-``polarity_by_join`` is the path for a lexicon too large to inline: tokens
-are exploded with their two predecessors, joined to the lexicon and the
-modifier lists, summed per row and joined back. It gives the same numbers.
+``polarity_by_join`` gives the polarity alone from joins to the word tables:
+tokens are exploded with their two predecessors, joined, summed per row and
+joined back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions import scoring as S
 from moodline.functions.text import normalize_text, polarity_tokens, strip_words
-from moodline.operators.lexicon import NEGATOR, INTENSIFIER, Vocabulary
+from moodline.operators.lexicon import INTENSIFIER, NEGATOR, JoinedVocabulary, Vocabulary
+
+#: Adds ``sentiment_class`` to rows with a stripped text.
+Scorer = Callable[[DataFrame], DataFrame]
 
 
 def clean_and_strip(text_col: str, vocab: Vocabulary):
@@ -25,20 +30,31 @@ def clean_and_strip(text_col: str, vocab: Vocabulary):
     return clean, strip_words(clean, vocab.stop)
 
 
-def score_text(df: DataFrame, vocab: Vocabulary, text_col: str = "text",
-               keep: list[str] | None = None, text_out: str = "text") -> DataFrame:
+def lexicon_scorer(vocab: Vocabulary, text_col: str = "text") -> Scorer:
+    """Adds ``sentiment_class`` by the polarity of the cleaned text."""
+    def score(rows: DataFrame) -> DataFrame:
+        scored = rows.select("*", S.polarity(F.col(text_col), vocab).alias("_pol"))
+        return scored.select(*rows.columns, S.sentiment_class(F.col("_pol")).alias("sentiment_class"))
+
+    return score
+
+
+def score_text(df: DataFrame, vocab: Vocabulary | JoinedVocabulary, text_col: str = "text",
+               keep: list[str] | None = None, text_out: str = "text", scorer: Scorer | None = None) -> DataFrame:
     """Add the stripped text and its class, score pair and result.
 
     The output has ``keep`` columns (all but ``text_col`` by default), then
     ``text_out`` (stripped text), ``sentiment_class``, ``negative_score``,
-    ``positive_score`` and ``result``. Null text gives nulls in all five.
+    ``positive_score`` and ``result``. Null text gives nulls in all five. A
+    ``scorer`` gets the kept columns and the stripped text and adds
+    ``sentiment_class`` (0 to 4) in place of the lexicon.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != text_col]
+    df, vocab = vocab.on(df, text_col)
     _, stripped = clean_and_strip(text_col, vocab)
-    staged = df.select(*keep, stripped.alias("_stripped"))
-    staged = staged.select("*", S.polarity(F.col("_stripped"), vocab).alias("_pol"))
-    staged = staged.select(*keep, F.col("_stripped").alias(text_out),
-                           S.sentiment_class(F.col("_pol")).alias("sentiment_class"))
+    words = [c for c in df.columns if c == "_words" and scorer is None]
+    staged = df.select(*keep, *words, stripped.alias(text_out))
+    staged = (scorer or lexicon_scorer(vocab, text_out))(staged).select(*keep, text_out, "sentiment_class")
     cls = F.col("sentiment_class")
     pos, neg = S.score_pair(cls)
     return staged.select("*", neg.alias("negative_score"), pos.alias("positive_score"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.operators.lexicon import Vocabulary, vocabulary
+from moodline.operators.lexicon import JoinedVocabulary, Vocabulary, vocabulary
 from moodline.sources.tables import read_table
 
 
@@ -13,8 +13,8 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def vocab(spark: SparkSession, base_dir: str, with_lexicon: bool = True) -> Vocabulary:
-    """Word lists and lexicon of ``base_dir``, inlined after a size check."""
+def vocab(spark: SparkSession, base_dir: str, with_lexicon: bool = True) -> Vocabulary | JoinedVocabulary:
+    """Word lists and lexicon of ``base_dir``."""
     words = table(spark, base_dir, "word_lines")
     lex = table(spark, base_dir, "sentiment_words") if with_lexicon else None
     return vocabulary(words, lex)

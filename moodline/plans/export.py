@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions import scoring as S
 from moodline.functions.text import first_sentence
+from moodline.operators.lexicon import JoinedVocabulary, Vocabulary
 from moodline.plans.common import computed_once, table, vocab
 from moodline.sources.csv_files import drop_header_lines
 
@@ -23,9 +24,13 @@ def export_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def analyze_export_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every exported post with its polarity and label."""
-    v = vocab(spark, base_dir)
-    rows = export_csv_scan(spark, base_dir)
-    scored = rows.select("*", S.polarity("text", v).alias("polarity"))
+    return with_label(export_csv_scan(spark, base_dir), vocab(spark, base_dir))
+
+
+def with_label(rows: DataFrame, words: Vocabulary | JoinedVocabulary) -> DataFrame:
+    """``rows`` with the ``polarity`` of their raw text and its label, ``analysis``."""
+    posts, v = words.on(rows)
+    scored = posts.select(*rows.columns, S.polarity("text", v).alias("polarity"))
     return scored.withColumn("analysis", S.polarity_label(F.col("polarity")))
 
 
@@ -44,6 +49,6 @@ def offline_sentiment_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def first_sentence_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of each exported post's raw first sentence."""
-    v = vocab(spark, base_dir)
     rows = export_csv_scan(spark, base_dir).select("post_id", first_sentence("text").alias("_s"))
+    rows, v = vocab(spark, base_dir).on(rows, "_s")
     return rows.select("post_id", S.sentiment_class(S.polarity(F.col("_s"), v)).alias("sentence_class"))

@@ -15,8 +15,8 @@ from moodline.functions.tags import explode_tags, tag_array
 from moodline.functions.timefmt import day_of_week
 from moodline.operators import counts as C
 from moodline.operators.dedup import first_delivery, idle_gap_dedup
-from moodline.operators.lexicon import Vocabulary
-from moodline.operators.scoring import score_text
+from moodline.operators.lexicon import JoinedVocabulary, Vocabulary
+from moodline.operators.scoring import Scorer, score_text
 from moodline.plans.common import table, vocab
 from moodline.sources import messages as M
 
@@ -126,12 +126,12 @@ def dedup_idle_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return idle_gap_dedup(decode_messages(spark, base_dir).select(*POST_COLUMNS))
 
 
-def score_deliveries(posts: DataFrame, v: Vocabulary) -> DataFrame:
+def score_deliveries(posts: DataFrame, v: Vocabulary | JoinedVocabulary, scorer: Scorer | None = None) -> DataFrame:
     """Result-score rows: one per delivery and tag, with the stripped text,
     score pair, result and a row id stable across reruns. ``ingest_ts`` is
     carried along for interval reports."""
     scored = score_text(posts, v, keep=["topic", "kafka_partition", "kafka_offset", "id", "tags",
-                                         "created_at", "ingest_ts"])
+                                         "created_at", "ingest_ts"], scorer=scorer)
     rows = explode_tags(scored)
     row_id = F.concat_ws("/", "topic", "kafka_partition", "kafka_offset", "tag_pos")
     return rows.select(*SCORE_COLUMNS[:-1], row_id.alias("row_id"), "ingest_ts")

@@ -118,9 +118,9 @@ def reply_sentiment_distribution(spark: SparkSession, base_dir: str) -> DataFram
     """Per target: direct replies and how many are negative, neutral and
     positive by the polarity of their raw text; targets without replies
     give zeros."""
-    v = vocab(spark, base_dir)
     targets = target_ids(table(spark, base_dir, "reply_targets"))
-    replies = replies_to_targets(spark, base_dir).select(
+    found, v = vocab(spark, base_dir).on(replies_to_targets(spark, base_dir))
+    replies = found.select(
         F.col("in_reply_to_id").alias("target_id"), S.polarity("text", v).alias("p"))
     agg = replies.groupBy("target_id").agg(
         F.count(F.lit(1)).alias("replies"), F.count_if(F.col("p") < 0).alias("negative"),

@@ -35,9 +35,8 @@ def normalize_post_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def strip_stop_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned post text with whole stop words deleted."""
-    v = vocab(spark, base_dir, with_lexicon=False)
-    return _posts(spark, base_dir).select(
-        "id", strip_words(normalize_text("text"), v.stop).alias("stripped_text"))
+    posts, v = vocab(spark, base_dir, with_lexicon=False).on(_posts(spark, base_dir))
+    return posts.select("id", strip_words(normalize_text("text"), v.stop).alias("stripped_text"))
 
 
 def explode_tags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,14 +58,14 @@ def wire_timestamp_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def post_polarity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Polarity in [-1, 1] of each post's raw text."""
-    v = vocab(spark, base_dir)
-    return _posts(spark, base_dir).select("id", S.polarity("text", v).alias("polarity"))
+    posts, v = vocab(spark, base_dir).on(_posts(spark, base_dir))
+    return posts.select("id", S.polarity("text", v).alias("polarity"))
 
 
 def post_subjectivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subjectivity in [0, 1] of each post's raw text."""
-    v = vocab(spark, base_dir)
-    return _posts(spark, base_dir).select("id", S.subjectivity("text", v).alias("subjectivity"))
+    posts, v = vocab(spark, base_dir).on(_posts(spark, base_dir))
+    return posts.select("id", S.subjectivity("text", v).alias("subjectivity"))
 
 
 def sentiment_class(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,22 +98,22 @@ def posts_of_class(spark: SparkSession, base_dir: str, sentiment: str = "negativ
                                      "positive_score", "result")
 
 
-def _stripped(spark, base_dir, v):
-    return _posts(spark, base_dir).select("id", strip_words(normalize_text("text"), v.stop).alias("s"))
+def _hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``id, c``: what ``hit_counts`` finds in each post's stripped text."""
+    posts, v = vocab(spark, base_dir, with_lexicon=False).on(_posts(spark, base_dir))
+    words = [c for c in posts.columns if c == "_words"]
+    stripped = posts.select("id", *words, strip_words(normalize_text("text"), v.stop).alias("s"))
+    return stripped.select("id", S.hit_counts(F.col("s"), v).alias("c"))
 
 
 def negative_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of single-space tokens of the stripped text that are negative words."""
-    v = vocab(spark, base_dir, with_lexicon=False)
-    counts = _stripped(spark, base_dir, v).select("id", S.hit_counts(F.col("s"), v).alias("c"))
-    return counts.select("id", S.negative_ratio_of_counts(F.col("c")).alias("negative_ratio"))
+    return _hit_counts(spark, base_dir).select("id", S.negative_ratio_of_counts(F.col("c")).alias("negative_ratio"))
 
 
 def lexicon_hit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens, positive hits and negative hits of each post's stripped text."""
-    v = vocab(spark, base_dir, with_lexicon=False)
-    counts = _stripped(spark, base_dir, v).select("id", S.hit_counts(F.col("s"), v).alias("c"))
-    return counts.select("id", F.col("c.tokens").alias("tokens"), F.col("c.pos").alias("positive_hits"),
+    return _hit_counts(spark, base_dir).select("id", F.col("c.tokens").alias("tokens"), F.col("c.pos").alias("positive_hits"),
                          F.col("c.neg").alias("negative_hits"))
 
 

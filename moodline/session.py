@@ -78,9 +78,42 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def _file(spark: SparkSession, path: str):
+    """``path`` and its file system (local, HDFS, object store)."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether ``path`` exists."""
+    found, fs = _file(spark, path)
+    return bool(fs.exists(found))
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what is in ``folder``; none if it does not exist."""
+    found, fs = _file(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(found)] if fs.exists(found) else []
+
+
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, None if it does not exist."""
+    found, fs = _file(spark, path)
+    if not fs.exists(found):
+        return None
+    stream = fs.open(found)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file whole or not at all; an existing one stays as it is."""
+    found, fs = _file(spark, path)
+    part, _ = _file(spark, f"{path}.{uuid.uuid4().hex}.part")
+    stream = fs.create(part, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.exists(found):
+        fs.rename(part, found)

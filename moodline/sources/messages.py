@@ -44,10 +44,12 @@ def with_decoded(messages: DataFrame) -> DataFrame:
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     s = F.col("value").cast("string")
     # The parser ignores what follows a value, so the text stands in an array
-    # before a 0: anything after the object then breaks or lengthens the array.
-    v = F.try_parse_json(F.concat(F.lit("["), s, F.lit(",0]")))
+    # before its own hash: text after the object breaks or lengthens the array, or
+    # would have to name that hash.
+    mark = F.xxhash64("value").cast("string")
+    v = F.try_parse_json(F.concat(F.lit("["), s, F.lit(","), mark, F.lit("]")))
     parsed = _computed(messages, v.alias("_v"), s.alias("_s"))
-    alone = (F.coalesce(F.try_variant_get("_v", "$[1]", "string") == "0", F.lit(False))
+    alone = (F.coalesce(F.try_variant_get("_v", "$[1]", "string") == mark, F.lit(False))
              & F.try_variant_get("_v", "$[2]", "variant").isNull())
     parsed = parsed.select(
         *messages.columns,
