@@ -23,6 +23,9 @@ CASES = [
     (b'{"id":"1","text":"","created_at":"2024-01-07T15:04:05.123+02","withheld":{"c":["de"]}}', None),
     (b'{"id":"1","text":"hi","tags":7,"created_at":"2024-01-07T15:04:05.123+0230"}', None),
     (b'{"id":', "bad_json"), (b"null", "bad_json"), (b"", "bad_json"), (None, "bad_json"),
+    # Made-up values that hold an object and more.
+    (GOOD + b",0]", "bad_json"), (GOOD + b",0] junk", "bad_json"), (GOOD + b" {}", "bad_json"),
+    (GOOD + b"," + GOOD, "bad_json"),
     (b"[" + GOOD + b"]", "bad_json"), (b'\xff{"id":"1"}', "bad_json"),
     (b'{"id":"","text":"hi","created_at":"2024-01-07T15:04:05.000Z"}', "missing_id"),
     (b'{"id":1,"text":"hi","created_at":"2024-01-07T15:04:05.000Z"}', "missing_id"),
