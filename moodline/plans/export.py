@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from moodline.functions import scoring as S
 from moodline.functions.text import first_sentence
 from moodline.operators.lexicon import JoinedVocabulary, Vocabulary
+from moodline.operators.medians import means_and_medians
 from moodline.plans.common import computed_once, table, vocab
-from moodline.sources.csv_files import drop_header_lines
+from moodline.sources.csv_files import drop_header_lines, typed_export
 
 
 def export_csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,6 +35,13 @@ def with_label(rows: DataFrame, words: Vocabulary | JoinedVocabulary) -> DataFra
     return scored.withColumn("analysis", S.polarity_label(F.col("polarity")))
 
 
+def engagement_by_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per polarity label: its posts, with mean and exact median of their likes and reposts."""
+    posts = typed_export(export_csv_scan(spark, base_dir)).where("text is not null").select("text", "likes", "reposts")
+    labelled = with_label(posts, vocab(spark, base_dir)).select("analysis", "likes", "reposts")
+    return means_and_medians(labelled, "analysis", ["likes", "reposts"]).withColumnRenamed("rows", "posts")
+
+
 def drop_neutral_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Analysed rows without those of polarity exactly 0 (0.0 or -0.0);
     rows without a polarity stay."""

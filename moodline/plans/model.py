@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.operators import classifier as K
+from moodline.operators.scoring import score_text
 from moodline.plans.common import table, vocab
 from moodline.session import new_run_dir
 
@@ -67,3 +68,11 @@ def evaluate_sentiment_classifier(spark: SparkSession, base_dir: str,
         out = out.join(part, "label", "left")
     return out.select("label", *[F.coalesce(c, F.lit(0).cast("long")).alias(c)
                                  for c in ("support", "predicted", "correct")])
+
+
+def lexicon_scorer_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often the lexicon gives each class to posts of each label, and how many of them the model predicts, too."""
+    posts = _labelled(spark, base_dir).where("text is not null").select("label", "sample_id", "text")
+    scored = score_text(posts, vocab(spark, base_dir), keep=["label", "sample_id"])
+    return scored.groupBy("label", "sentiment_class").agg(
+        F.count("*").alias("posts"), F.count_if(F.col("sample_id") % 5 == 0).alias("held_out_posts"))

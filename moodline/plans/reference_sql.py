@@ -313,6 +313,81 @@ FROM post_store ORDER BY CAST(id AS HUGEINT), id LIMIT 100 OFFSET 100"""
 POST_STORE_PREVIEW_SQL = "SELECT * FROM post_store ORDER BY CAST(id AS HUGEINT), id LIMIT 5"
 
 
+ACCOUNT_REPLY_SENTIMENT_SQL = f"""WITH {WORDS},
+src AS (SELECT id AS k, text AS txt FROM {_ONE_PER_ID}),
+{_polarity('src', 'pol')}
+SELECT lower(r.to_account) AS account, count(*) AS replies, count(*) FILTER (WHERE polarity < 0) AS negative,
+  count(*) FILTER (WHERE polarity = 0) AS neutral, count(*) FILTER (WHERE polarity > 0) AS positive
+FROM {_ONE_PER_ID} r JOIN pol ON pol.k = r.id
+WHERE to_account IS NOT NULL AND in_reply_to_id IS NOT NULL GROUP BY 1"""
+
+
+def _number(c: str) -> str:
+    """A count written as digits or as thousands."""
+    return (f"try_cast(CASE WHEN regexp_full_match({c}, '[0-9]+') THEN {c} "
+            f"WHEN regexp_full_match({c}, '[0-9]+(\\.[0-9]{{1,3}})?K') "
+            f"THEN split_part(rtrim({c}, 'K'), '.', 1) || rpad(split_part(rtrim({c}, 'K'), '.', 2), 3, '0') END AS BIGINT)")
+
+
+ENGAGEMENT_BY_SENTIMENT_SQL = _EXPORT_SCORED + f""",
+one AS (SELECT DISTINCT post_id, analysis, {_number('likes')} AS likes, {_number('reposts')} AS reposts
+        FROM an WHERE analysis IS NOT NULL)
+SELECT analysis, count(*) AS posts, avg(likes) AS mean_likes, median(likes) AS median_likes,
+  avg(reposts) AS mean_reposts, median(reposts) AS median_reposts FROM one GROUP BY 1"""
+
+LEXICON_SCORER_CONFUSION_SQL = f"""WITH {WORDS},
+src AS (SELECT sample_id AS k, {_STRIPPED} AS txt FROM training_posts WHERE text IS NOT NULL),
+{_polarity('src', 'pol')}
+SELECT label, {_class('polarity')} AS sentiment_class, count(*) AS posts,
+  count(*) FILTER (WHERE sample_id % 5 = 0) AS held_out_posts
+FROM training_posts JOIN pol ON pol.k = sample_id GROUP BY 1, 2"""
+
+_POST_TAGS = f"(SELECT DISTINCT id, tag FROM {_tags('first_delivery', 'id')})"
+
+TAG_COOCCURRENCE_COUNTS_SQL = f"""WITH {FIRST_DELIVERY}, t AS {_POST_TAGS}
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+FROM t a JOIN t b ON a.id = b.id AND a.tag < b.tag GROUP BY 1, 2"""
+
+DAILY_TRENDING_TAGS_SQL = f"""WITH {FIRST_DELIVERY},
+archived AS (
+  SELECT id, tags, created_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_offset NULLS LAST, from_offset, text NULLS FIRST,
+                                 tags NULLS FIRST, created_at) AS rn FROM post_archive) WHERE rn = 1),
+posts AS (
+  SELECT * FROM archived UNION ALL
+  SELECT id, tags, created_at FROM first_delivery WHERE id NOT IN (SELECT id FROM archived)),
+counts AS (
+  SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, tag, count(DISTINCT p.id) AS posts
+  FROM {_tags('posts', 'id')} t JOIN posts p ON p.id = t.id GROUP BY 1, 2),
+both_weeks AS (
+  SELECT a.day, a.tag, a.posts, CAST(coalesce(sum(b.posts), 0) AS BIGINT) AS previous_posts
+  FROM counts a LEFT JOIN counts b ON b.tag = a.tag AND b.day < a.day AND b.day >= a.day - 7 GROUP BY ALL)
+SELECT day, CAST(rank AS INTEGER) AS rank, tag, posts, previous_posts, posts - previous_posts / 7 AS growth FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY 7 * posts - previous_posts DESC, posts DESC, tag) AS rank
+  FROM both_weeks) WHERE rank <= 10"""
+
+TAG_COMPLAINT_WORDS_SQL = _feed_counts(FIRST_DELIVERY.lstrip(), "first_delivery") + f""",
+said AS (
+  SELECT DISTINCT k AS id, unnest(regexp_extract_all(txt, '[a-z]+')) AS word
+  FROM fs JOIN fr ON fr.id = fs.k WHERE fr.result = -1),
+per_word AS (
+  SELECT tag, word, count(*) AS posts FROM {_POST_TAGS} t JOIN said USING (id)
+  WHERE word NOT IN (SELECT word FROM lex)
+    AND word NOT IN (SELECT word FROM words WHERE list_name IN ('negator', 'intensifier')) GROUP BY 1, 2)
+SELECT tag, CAST(rank AS INTEGER) AS rank, word, posts FROM (
+  SELECT *, row_number() OVER (PARTITION BY tag ORDER BY posts DESC, word) AS rank FROM per_word) WHERE rank <= 10"""
+
+HOURLY_TAG_SENTIMENT_TREND_SQL = f"""WITH {IDLE_HOUR},
+kept AS (SELECT *, topic || '/' || kafka_partition || '/' || kafka_offset AS pos FROM idle),
+{WORDS.lstrip()},
+src AS (SELECT pos AS k, {_STRIPPED} AS txt FROM kept),
+{_polarity('src', 'pol')}
+SELECT t.tag, to_timestamp(CAST(floor(epoch(created_at) / 3600) * 3600 AS BIGINT)) AS hour_start,
+  count(*) FILTER (WHERE {_class('polarity')} <= 1) AS neg, count(*) FILTER (WHERE {_class('polarity')} >= 3) AS pos,
+  count(*) FILTER (WHERE {_class('polarity')} = 2) AS neu
+FROM {_tags('kept', 'pos')} t JOIN kept USING (pos) JOIN pol ON pol.k = pos GROUP BY 1, 2"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every constant above."""
     out = {}

@@ -7,11 +7,12 @@ Account handles compare ignoring case.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions import scoring as S
 from moodline.functions.text import flatten_newlines
+from moodline.operators.reply_groups import reply_groups
 from moodline.plans.common import id_number, one_per_id, table, vocab
 from moodline.session import new_run_dir, shared_dir
 from moodline.sources.csv_files import append_csv, read_csv_folder
@@ -123,13 +124,40 @@ def reply_sentiment_distribution(spark: SparkSession, base_dir: str) -> DataFram
     replies = found.select(
         F.col("in_reply_to_id").alias("target_id"), S.polarity("text", v).alias("p"))
     agg = replies.groupBy("target_id").agg(
-        F.count(F.lit(1)).alias("replies"), F.count_if(F.col("p") < 0).alias("negative"),
-        F.count_if(F.col("p") == 0).alias("neutral"), F.count_if(F.col("p") > 0).alias("positive"))
+        F.count(F.lit(1)).alias("replies"), *_moods())
     cols = ["replies", "negative", "neutral", "positive"]
     return targets.join(agg, "target_id", "left").select(
         "target_id", *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in cols])
 
 
+def _moods(polarity: str = "p") -> list[Column]:
+    """Counts of negative, neutral and positive polarities."""
+    p = F.col(polarity)
+    return [F.count_if(p < 0).alias("negative"), F.count_if(p == 0).alias("neutral"), F.count_if(p > 0).alias("positive")]
+
+
+def conversation_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per conversation (posts joined by reply links): its size, authors, time span and mood.
+
+    Its id is the smallest among its posts and what they reply to.
+    """
+    posts, v = vocab(spark, base_dir).on(search_posts(spark, base_dir))
+    scored = posts.select("id", "in_reply_to_id", "screen_name", "created_at", S.polarity("text", v).alias("p"))
+    groups = reply_groups(search_posts(spark, base_dir).select("id", "in_reply_to_id"))
+    return scored.join(groups, "id").groupBy("group").agg(
+        F.min(F.least("id", "in_reply_to_id")).alias("conversation_id"), F.count("*").alias("posts"),
+        F.count_distinct("screen_name").alias("authors"), F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"), *_moods()).drop("group")
+
+
+def account_reply_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per addressed account (lower-cased): its replies and their moods."""
+    found = search_posts(spark, base_dir).where("to_account is not null and in_reply_to_id is not null")
+    posts, v = vocab(spark, base_dir).on(found)
+    return posts.select(F.lower("to_account").alias("account"), S.polarity("text", v).alias("p")).groupBy("account").agg(
+        F.count("*").alias("replies"), *_moods())
+
+
 def account_reply_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per addressed account (lower-cased): posts, distinct authors, replies."""
     posts = search_posts(spark, base_dir).where(F.col("to_account").isNotNull())
