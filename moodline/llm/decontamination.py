@@ -6,6 +6,9 @@ diagonals (text position minus passage position). So q-grams shared with each
 benchmark item are counted in overlapping bands of diagonals, regions with
 enough of them are kept, and only those are aligned, inside their band
 (q-gram lemma: Jokinen and Ukkonen 1991; bands: Rasmussen, Stoye and Myers 2006).
+
+A document may quote only part of an item. So longer items are searched for as a
+whole and as overlapping pieces, each with an edit budget of its own.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from moodline.llm.tables import corpus_table
 
 #: Characters of a q-gram; shorter benchmark items are not searched for.
 Q = 8
+#: Characters of a piece, half of which the next one shares. Every quotation of 1.5 pieces holds a whole one.
+PIECE = 80
 #: Edits allowed for each character of a passage.
 EDIT_RATE = 0.1
 #: Benchmark characters searched for in one pass over the documents.
@@ -56,7 +61,7 @@ def _grams(codes: np.ndarray, q: int) -> np.ndarray:
 
 @dataclass
 class PassageIndex:
-    """The q-grams of some benchmark items, and what each item allows."""
+    """The q-grams of some benchmark items and their pieces, and what each of them allows."""
     ids: list[int]
     items: list[np.ndarray]
     edits: np.ndarray
@@ -69,13 +74,21 @@ class PassageIndex:
     q: int
 
 
+def _pieces(codes: np.ndarray) -> Iterator[np.ndarray]:
+    """An item, and its overlapping pieces if it is longer than one and a half."""
+    yield codes
+    if 2 * len(codes) > 3 * PIECE:
+        for at in [*range(0, len(codes) - PIECE, PIECE // 2), len(codes) - PIECE]:
+            yield codes[at:at + PIECE]
+
+
 def passage_index(rows: list[tuple[int, str]], q: int = Q, rate: float = EDIT_RATE) -> PassageIndex | None:
     """Index ``(item_id, text)`` rows; None if none has ``q`` characters.
 
-    An item of m characters may have ``rate * m`` edits, or fewer where that
-    many could leave no q-gram whole.
+    An item or piece of m characters may have ``rate * m`` edits, or fewer where
+    that many could leave no q-gram whole.
     """
-    kept = [(i, np.maximum(_codes(t), 1)) for i, t in rows if t and len(t) >= q]
+    kept = [(i, part) for i, t in rows if t and len(t) >= q for part in _pieces(np.maximum(_codes(t), 1))]
     if not kept:
         return None
     sizes = np.array([len(c) for _, c in kept])
@@ -194,7 +207,8 @@ def _chunks(texts: list[str | None], overlap: int, gap: int) -> Iterator[tuple[n
 def find_passages(texts: list[str | None], index: PassageIndex) -> list[tuple[int, int, int, int, int]]:
     """``row, item_id, start, end, edits`` of each benchmark passage in ``texts``.
 
-    Of overlapping matches of one item, the one with the fewest edits counts.
+    Of overlapping matches of one item, that of the whole item counts, else the
+    one with the fewest edits.
     """
     most = int(index.edits.max()) + 1
     found = set()
@@ -207,9 +221,11 @@ def find_passages(texts: list[str | None], index: PassageIndex) -> list[tuple[in
             for item, start, end, edits in _align(codes, index, items[at:at + BANDS], diagonals[at:at + BANDS]):
                 row, place, offset = places[max(0, np.searchsorted(starts, (start + end) // 2, "right") - 1)]
                 first = max(0, start - place) + offset
-                found.add((row, index.ids[item], first, max(first, end - place + offset), edits))
+                found.add((row, index.ids[item], -len(index.items[item]), edits, first,
+                           max(first, end - place + offset)))
     best: list[tuple[int, int, int, int, int]] = []
-    for x in sorted(found, key=lambda x: (x[0], x[1], x[4], x[2], x[3])):
+    for row, item_id, _, edits, start, end in sorted(found):
+        x = (row, item_id, start, end, edits)
         same = (y for y in reversed(best) if y[:2] == x[:2]) if best and best[-1][:2] == x[:2] else ()
         if all(x[3] <= y[2] or y[3] <= x[2] for y in same):
             best.append(x)
@@ -229,12 +245,13 @@ def _indexes(benchmark: DataFrame, q: int, rate: float) -> Iterator[PassageIndex
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, q: int = Q, rate: float = EDIT_RATE) -> DataFrame:
-    """``doc_id, item_id, start_at, end_at, edits`` for each passage found.
+    """``doc_id, item_id, start_at, end_at, edits`` for each passage found, whole or in part.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; positions
     count code points, the end is exclusive. Case of A-Z and the kind of white
-    space do not matter. Null and empty texts match nothing, items under ``q``
-    characters are not searched for, and repeated rows are each reported.
+    space do not matter. Null and empty texts match nothing, and repeated rows are
+    each reported. Items under ``q`` characters, which also turn up by chance, are
+    searched for only with a smaller ``q``.
     """
     found = None
     columns = "doc_id long, item_id long, start_at long, end_at long, edits long"

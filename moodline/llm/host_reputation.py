@@ -26,6 +26,9 @@ RULES = (
 MAX_BAD = 0.5
 #: Standard deviations between the posterior mean and the bound.
 CAUTION = 1.64
+#: Suffixes of two labels under which anyone can register a domain.
+SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.za", "com.ar", "com.au",
+            "com.br", "com.cn", "com.mx", "com.tr", "com.tw", "net.au", "org.au")
 #: Bounds on the prior's weight, counted in pages.
 MIN_WEIGHT, MAX_WEIGHT = 1.0, 1000.0
 
@@ -41,6 +44,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def site_of(host: Column) -> Column:
+    """``host`` without a port."""
+    return F.regexp_replace(host, ":[0-9]*$", "")
+
+
 def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     """``rule`` and ``verdict`` of the longest rule that fits; null if none does.
 
@@ -81,18 +89,20 @@ def _bounded(shares: DataFrame, name: str) -> DataFrame:
     return shares.select(name, "mean", F.greatest(F.lit(0.0), F.col("mean") - CAUTION * spread).alias("low"))
 
 
-def host_reputation(labelled: DataFrame, hosts: DataFrame) -> DataFrame:
+def host_reputation(labelled: DataFrame, hosts: DataFrame, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """``host, mean, low``: the expected share of bad pages and its lower bound for each of ``hosts``.
 
     ``labelled`` has host and bad (0 or 1), one row for each labelled page; rows
-    with a null or an empty host are left out. The registered domain is taken to
-    be the last two labels of a host, the suffix the last one. For domains
+    with a null or an empty host are left out. The suffix is one of ``suffixes`` or
+    the last label of a host, the registered domain has one label more. For domains
     without labels, each labelled domain counts once and not by its pages: the
     pages of one bad domain say little about others with its suffix.
     """
     def levels(rows: DataFrame, *more: str) -> DataFrame:
-        return rows.select("host", F.substring_index("host", ".", -2).alias("domain"),
-                           F.substring_index("host", ".", -1).alias("suffix"), *more)
+        two = F.substring_index("host", ".", -2)
+        long = two.isin(*suffixes) if suffixes else F.lit(False)
+        return rows.select("host", F.when(long, F.substring_index("host", ".", -3)).otherwise(two).alias("domain"),
+                           F.when(long, two).otherwise(F.substring_index("host", ".", -1)).alias("suffix"), *more)
 
     def total(rows: DataFrame, *by: str) -> DataFrame:
         return rows.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
@@ -115,17 +125,20 @@ def host_reputation(labelled: DataFrame, hosts: DataFrame) -> DataFrame:
     return stored(found.select("host", best["mean"].alias("mean"), best["low"].alias("low")), "reputations")
 
 
-def judge_urls(pages: DataFrame, labelled: DataFrame, rules=RULES, max_bad: float = MAX_BAD) -> DataFrame:
+def judge_urls(pages: DataFrame, labelled: DataFrame, rules=RULES, max_bad: float = MAX_BAD,
+               suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """``page_id, host, path, rule, verdict, bad_share`` for every row of ``pages`` (page_id, url).
 
     A rule decides where one fits. Else a host is blocked if the low bound of
     its share of bad pages is over ``max_bad``; URLs without a host are allowed.
+    All ports of a host share its reputation.
     """
     url = F.col("url")
     parts = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
     ruled = parts.withColumn("r", matching_rule(F.col("host"), F.col("path"), rules))
-    known = host_reputation(labelled, parts.select("host")).withColumnRenamed("host", "known_host")
-    return ruled.join(known, F.col("host") == F.col("known_host"), "left").select(
+    known = host_reputation(labelled.withColumn("host", site_of(F.col("host"))),
+                            parts.select(site_of(F.col("host")).alias("host")), suffixes).withColumnRenamed("host", "known_host")
+    return ruled.join(known, site_of(F.col("host")) == F.col("known_host"), "left").select(
         "page_id", "host", "path", "r.rule",
         F.coalesce("r.verdict", F.when(F.col("low") > max_bad, "block").otherwise("allow")).alias("verdict"),
         F.col("mean").alias("bad_share"))

@@ -192,10 +192,19 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` without the near copies of a document with a smaller doc_id.
+    """One row of ``docs`` for each group of near copies: that with the smallest doc_id.
 
-    Rows without a doc_id cannot be named as copies and stay.
+    Rows are told apart by doc_id and text, so rows that share an id lose no text.
+    Of rows that share both, one stays. A null doc_id counts as larger than others.
     """
-    found = near_duplicates(docs)
-    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    columns = docs.columns
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    rows = keyed.groupBy("_row").agg(F.min("doc_id").alias("id"), (F.count("*") > 1).alias("_again"))
+    parts = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id").distinct()
+    kept = stored(parts.join(rows, "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "_row", "_again")).alias("r")).select("r._row", "r._again"), "kept-rows")
+    found = keyed.join(kept, "_row")
+    if kept.where("_again").isEmpty():
+        return found.select(columns)
+    return found.where("not _again").unionByName(found.where("_again").dropDuplicates(["_row"])).select(columns)

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from itertools import accumulate
 
 import numpy as np
@@ -228,3 +229,40 @@ def test_latest_author_equals_search_over_all(spark):
         got = sorted(map(tuple, quotation_threads._latest_authors(keys).select("hash", "message_id", "author").collect()))
     want = [(h, m, max((a for k, a, w in rows if w and k == h and a < m), default=None)) for h, m, w in rows if not w]
     assert got == sorted(r for r in want if r[2] is not None)
+
+
+def test_part_of_an_item_is_found_with_the_item():
+    rnd = random.Random(9)
+    items = [(i, " ".join("".join(rnd.choice("abcdefgh") for _ in range(5)) for _ in range(50))) for i in range(3)]
+    index = decontamination.passage_index(items)
+    half = items[1][1][40:190]
+    edited = half[:60] + "zz" + half[60:]
+    found = decontamination.find_passages(["clean words only " * 20, f"before {half} after", edited, items[2][1]], index)
+    assert {(r, i) for r, i, *_ in found} == {(1, 1), (2, 1), (3, 2)}
+    assert [x for x in found if x[0] == 3] == [(3, 2, 0, len(items[2][1]), 0)]
+
+
+def test_rows_that_share_an_id_lose_no_text(spark):
+    a, b = "one two three four five six", "quite another text with other words in it"
+    rows = [(1, a, "x"), (5, a, "x"), (5, b, "x"), (7, b, "y"), (7, b, "z"), (None, a, "x"), (None, "alone here", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = simhash.keep_one_of_each_group(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "alone here"), (1, a), (5, b)]
+    same = simhash.keep_one_of_each_group(spark, docs.where("source <> 'x'"), "").collect()
+    assert [(r.doc_id, r.text) for r in same] == [(7, b)]
+
+
+def test_domains_below_long_suffixes_and_ports(spark):
+    hosts = ["fresh.co.uk", "new.bad.co.uk", "bad.org:8080", "good.org:80"]
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
+    labelled = spark.createDataFrame([("www.bad.co.uk", 1), ("bad.org", 1), ("good.org", 0)] * 40 + [
+        (f"{i}.co.uk", 0) for i in range(9)], "host string, bad int")
+    got = {r.host: r.verdict for r in host_reputation.judge_urls(pages, labelled).collect()}
+    assert [got[h] for h in hosts] == ["allow", "block", "block", "allow"]
+
+
+def test_repeated_token_starts_are_searched_in_linear_time():
+    made = "eyJ" * 100_000
+    start = time.process_time()
+    assert list(secret_scan.find_secrets(pa.array([made]))) == [[]]
+    assert time.process_time() - start < 5
