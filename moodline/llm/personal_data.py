@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from moodline.llm.tables import corpus_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents from which the random field learns.
-TRAINING_ROWS = 2000
-#: Characters of each of them that are used.
-TRAINING_CHARS = 50_000
+#: Places with a digit or an at sign from which the random field learns, each with the text around it.
+TRAINING_PLACES = 2000
+_PLACE = r"(?s)[^0-9@]{0,40}[0-9@](?:\S{0,80}[0-9@])?(?:\s?\S{0,40}[0-9@]){0,8}\S{0,40}"
 #: Atoms (letter or digit runs, single other characters) of the longest span.
 MAX_ATOMS = 20
 EPOCHS = 30
@@ -108,7 +107,8 @@ def features(span: str, before: str, after: str) -> list[float]:
         span[0] == "+", letters, not letters and "@" not in span and 10 <= digits <= 13,
         not letters and 14 <= digits <= 19, digits < 7, digits > 19, not (span[0].isalnum() or span[0] == "+"),
         not span[-1].isalnum(), before.isalnum() or before in ("+", "@"), after.isalnum() or after == "@",
-        "  " in span or "\n" in span]
+        "  " in span or "\n" in span,
+        14 <= digits <= 19 and luhn("".join(c for c in span if c.isdecimal()))]
 
 
 def _candidates(atoms: list[str]) -> list[tuple[int, int, list[float]]]:
@@ -155,8 +155,9 @@ def _best(n: int, spans: list[tuple[int, int, list[float]]], weights: np.ndarray
 def train(texts: list[str]) -> np.ndarray:
     """Weights for each kind and feature that make the patterns' spans most likely.
 
-    Windows with a number that just fails a pattern teach nothing, so the field
-    decides on those by what they have in common with well-formed spans.
+    Windows with a number that just fails to be an address or a phone number
+    teach nothing, so the field decides on those by what they have in common with
+    well-formed spans. A card number that fails its check digit is none.
     """
     examples = []
     for text in texts:
@@ -165,7 +166,7 @@ def train(texts: list[str]) -> np.ndarray:
             ends = np.cumsum([start, *map(len, atoms)])
             spans = _candidates(atoms)
             gold = [(n, known[ends[i], ends[j]]) for n, (i, j, _) in enumerate(spans) if (ends[i], ends[j]) in known]
-            sure = gold or not any(f[3] or f[7] or f[8] for _, _, f in spans)
+            sure = gold or not any(f[3] or f[7] for _, _, f in spans)
             if spans and sure:
                 examples.append((len(atoms), spans, np.array([s[2] for s in spans], float), gold))
     weights = np.zeros((len(KINDS), len(features("0", " ", " "))))
@@ -213,10 +214,10 @@ def find_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     return base, sorted(base + more, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def learn(docs: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray:
-    """Train on the first ``rows`` texts of ``docs`` that hold a digit or an at sign."""
-    held = docs.where(F.col("text").rlike("[0-9@]")).select(F.substring("text", 1, TRAINING_CHARS))
-    return train([t for (t,) in held.take(rows)])
+def learn(docs: DataFrame, places: int = TRAINING_PLACES) -> np.ndarray:
+    """Train on the first ``places`` places of ``docs`` with a digit or an at sign, wherever in a text they are."""
+    held = docs.where(F.col("text").rlike("[0-9@]")).select(F.explode(F.regexp_extract_all("text", F.lit(_PLACE), 0)))
+    return train([t for (t,) in held.take(places)])
 
 
 def personal_spans(text: Column, weights: np.ndarray) -> Column:

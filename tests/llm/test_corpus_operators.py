@@ -113,15 +113,26 @@ def test_personal_data_patterns_equal_plain_expressions():
 
 
 def test_random_field_adds_spans_and_keeps_those_of_patterns():
-    # Made-up personal data; the last number fails its check digit.
+    # Made-up personal data; the second card number fails its check digit.
     known = ["mail ann.b@mail.example.com now", "call +1 (377) 555-0271 now", "at 10.20.30.40 now",
-             "card 4242424242424242 now", "version 3 of 2024 here"] * 5
+             "card 4242424242424242 now", "card 4242424242424241 now", "version 3 of 2024 here"] * 5
     weights = personal_data.train(known)
-    base, spans = personal_data.find_spans("pay 4242424242424241 or ann.b@mail.example.com", weights)
-    assert [k for *_, k in base] == ["email"] and set(base) < set(spans)
+    base, spans = personal_data.find_spans("pay 4242.4242.4242.4242 or ann.b@mail.example.com", weights)
+    assert [k for *_, k in base] == ["email"] and set(spans) - set(base) == {(4, 23, "card")}
+    assert personal_data.find_spans("pay 4242424242424241 now", weights) == ([], [])
     assert personal_data.find_spans("version 3 of 2024", weights) == ([], [])
 
 
+def test_random_field_learns_from_the_ends_of_long_texts(spark):
+    # Made-up texts whose only numbers come late.
+    texts = [("x " * 60_000 + "card 4242424242424242 now",), (None,), ("",)]
+    seen = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(personal_data, "train", seen.extend)
+        personal_data.learn(spark.createDataFrame(texts, "text string"))
+    assert len(seen) == 1 and "4242424242424242" in seen[0]
+
+
 def test_secrets_equal_searching_everywhere():
     # Made-up credentials.
     parts = ["password", "Secret", "token", "API_KEY", " ", "=", ":", '"', "AKIA", "ABC123XYZ", "0123456789ab",
