@@ -2,7 +2,8 @@
 
 The lexicon scorer's fixed bands fit the labelled data poorly, so the model
 learns the mapping: an MLlib pipeline turns text (cleaned as posts are
-cleaned) into lexicon features and fits multinomial logistic regression.
+cleaned) into features of its weighted words and fits multinomial logistic
+regression. The words can be a lexicon's or learnt from the posts themselves.
 
 Features per post, from one left-to-right fold over its tokens in the JVM:
 polarity, subjectivity, token count, summed positive and negative weights,

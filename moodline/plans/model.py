@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.operators import classifier as K
+from moodline.operators.learned_words import learn_vocabulary, learn_words
+from moodline.operators.lexicon import load_lexicon
 from moodline.operators.scoring import score_text
 from moodline.plans.common import table, vocab
 from moodline.session import new_run_dir
@@ -24,7 +26,7 @@ def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_and_save(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> str:
     """Fit the model on the training rows and save it; returns its folder."""
     training, _ = K.holdout_split(_labelled(spark, base_dir))
-    model = K.train(training, vocab(spark, base_dir))
+    model = K.train(training, learn_vocabulary(training))
     model_dir = model_dir or f"{new_run_dir(spark, 'sentiment-model')}/model"
     K.save(model, model_dir)
     return model_dir
@@ -76,3 +78,10 @@ def lexicon_scorer_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = score_text(posts, vocab(spark, base_dir), keep=["label", "sample_id"])
     return scored.groupBy("label", "sentiment_class").agg(
         F.count("*").alias("posts"), F.count_if(F.col("sample_id") % 5 == 0).alias("held_out_posts"))
+
+
+def learn_sentiment_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that reliably tell how people feel, learnt from the training rows, beside their weight in the lexicon."""
+    training, _ = K.holdout_split(_labelled(spark, base_dir))
+    known = load_lexicon(table(spark, base_dir, "sentiment_words")).select("word", F.col("polarity").alias("known_polarity"))
+    return learn_words(training).join(known, "word", "left").select("word", "posts", "polarity", "known_polarity")

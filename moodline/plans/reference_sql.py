@@ -342,6 +342,15 @@ SELECT label, {_class('polarity')} AS sentiment_class, count(*) AS posts,
   count(*) FILTER (WHERE sample_id % 5 = 0) AS held_out_posts
 FROM training_posts JOIN pol ON pol.k = sample_id GROUP BY 1, 2"""
 
+LEARN_SENTIMENT_WORDS_SQL = f"""WITH {WORDS},
+posts AS (SELECT sample_id, label, text FROM training_posts WHERE text IS NOT NULL AND sample_id % 5 <> 0),
+every AS (SELECT avg(label) AS m, var_pop(label) AS v FROM posts),
+held AS (
+  SELECT DISTINCT sample_id, label, unnest(regexp_extract_all(replace(lower(text), '''', ''), '[a-z]+')) AS word FROM posts),
+per_word AS (SELECT word, count(*) AS posts, avg(label) AS w FROM held GROUP BY 1)
+SELECT p.word, posts, greatest(-1.0, least(1.0, (w - m) / 2)) AS polarity, lex.p / 100.0 AS known_polarity
+FROM per_word p CROSS JOIN every LEFT JOIN lex ON lex.word = p.word WHERE posts * (w - m) ** 2 > 9 * v + 1e-9"""
+
 _POST_TAGS = f"(SELECT DISTINCT id, tag FROM {_tags('first_delivery', 'id')})"
 
 TAG_COOCCURRENCE_COUNTS_SQL = f"""WITH {FIRST_DELIVERY}, t AS {_POST_TAGS}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions import scoring as S
 from moodline.functions.text import flatten_newlines
+from moodline.operators.influence import influence
 from moodline.operators.reply_groups import reply_groups
 from moodline.plans.common import id_number, one_per_id, table, vocab
 from moodline.session import new_run_dir, shared_dir
@@ -158,6 +159,14 @@ def account_reply_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("*").alias("replies"), *_moods())
 
 
+def account_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Influence of every account that writes or is addressed, by who addresses it; handles in lower case."""
+    posts = table(spark, base_dir, "reply_search").select(
+        F.lower("screen_name").alias("source"), F.lower("to_account").alias("target"))
+    accounts = posts.select(F.explode(F.array("source", "target")).alias("account")).where("account is not null").distinct()
+    return influence(posts.where("source <> target"), accounts)
+
+
 def account_reply_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per addressed account (lower-cased): posts, distinct authors, replies."""
     posts = search_posts(spark, base_dir).where(F.col("to_account").isNotNull())

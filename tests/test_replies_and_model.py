@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodline.operators import classifier as K
+from moodline.operators.influence import PASSED_ON, influence
+from moodline.operators.learned_words import learn_vocabulary, learn_words
 from moodline.plans import model as model_plans
 from moodline.plans import replies
-from moodline.plans.common import table, vocab
+from moodline.plans.common import table
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -79,7 +81,7 @@ def test_model_meets_accuracy_bar(spark, fitted):
 def test_reloaded_model_predicts_as_before(spark, fitted):
     base, model_dir = fitted
     training, held = K.holdout_split(table(spark, base, "training_posts"))
-    fresh = K.train(training, vocab(spark, base))
+    fresh = K.train(training, learn_vocabulary(training))
     a = {r.sample_id: r.sentiment_class for r in K.predict(fresh, held.select("sample_id", "text")).collect()}
     b = {r.sample_id: r.sentiment_class
          for r in K.predict(K.load(model_dir), held.select("sample_id", "text")).collect()}
@@ -92,3 +94,32 @@ def test_evaluation_laws(spark, fitted):
     assert [r.label for r in sorted(ev)] == [0, 1, 2, 3, 4]
     assert sum(r.support for r in ev) == sum(r.predicted for r in ev)
     assert all(r.correct <= min(r.support, r.predicted) for r in ev)
+
+
+def test_influence_solves_its_equations(spark):
+    # Made-up accounts: a chain, a loop, a sought-after one and some that address nobody.
+    names = [f"a{i}" for i in range(30)]
+    links = {(names[i], names[i + 1]) for i in range(10)} | {("a20", "a21"), ("a21", "a20"), ("a21", "a5")}
+    links |= {(n, "a25") for n in names[11:20]}
+    rows = spark.createDataFrame([*links, ("a0", "a1")], "source string, target string")
+    got = {r.account: r for r in influence(rows, spark.createDataFrame([(n,) for n in names], "account string")).collect()}
+    sends = {n: [b for a, b in links if a == n] for n in names}
+    want = dict.fromkeys(names, 1 / len(names))
+    for _ in range(300):
+        idle = sum(want[n] for n in names if not sends[n])
+        want = {n: (1 - PASSED_ON + PASSED_ON * idle) / len(names) + PASSED_ON * sum(
+            want[a] / len(sends[a]) for a, b in links if b == n) for n in names}
+    assert set(got) == set(names) and all(got[n].influence == pytest.approx(want[n], rel=0.01) for n in names)
+    assert all(got[n].addressed_by == sum(b == n for _, b in links) for n in names)
+    nobody = spark.createDataFrame([], "source string, target string")
+    alone = influence(nobody, spark.createDataFrame([("x",), ("y",)], "account string")).collect()
+    assert [r.influence for r in alone] == [0.5, 0.5]
+    assert influence(nobody, spark.createDataFrame([], "account string")).count() == 0
+
+
+def test_words_are_learnt_once_per_post(spark):
+    posts = [("Good good GO'OD day", 4)] * 30 + [("bad day", 0)] * 30 + [("day", None), (None, 4), ("rare", 4)]
+    rows = {r.word: (r.posts, r.polarity) for r in learn_words(spark.createDataFrame(posts, "text string, label int")).collect()}
+    mean = 124 / 61
+    assert rows == {"good": (30, pytest.approx((4 - mean) / 2)), "bad": (30, pytest.approx(-mean / 2 if mean < 2 else -1.0))}
+    assert learn_words(spark.createDataFrame([], "text string, label int")).count() == 0
