@@ -48,6 +48,12 @@ def day_of_week(ts: Column | str) -> Column:
     return F.dayofweek(utc_wall(ts)).cast("int")
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """Start of an instant's hour in UTC."""
+    # Hours of UTC start at whole hours since 1970.
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC."""
     return F.to_date(utc_wall(ts))

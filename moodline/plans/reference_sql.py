@@ -375,6 +375,45 @@ SELECT day, CAST(rank AS INTEGER) AS rank, tag, posts, previous_posts, posts - p
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY 7 * posts - previous_posts DESC, posts DESC, tag) AS rank
   FROM both_weeks) WHERE rank <= 10"""
 
+ALL_POSTS_SCORED_SQL = f"""WITH {FIRST_DELIVERY},
+rows AS (
+  SELECT 1 AS place, 'archive' AS source, id, text, tags, created_at, NULL AS author FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_offset NULLS LAST, from_offset NULLS LAST,
+             text NULLS LAST, tags NULLS LAST, created_at NULLS LAST) AS rn FROM post_archive) WHERE rn = 1
+  UNION ALL SELECT 2, 'log', id, text, tags, created_at, NULL FROM first_delivery
+  UNION ALL SELECT 3, 'store', id, text, tags, created_at, NULL FROM post_store
+  UNION ALL SELECT 4, 'search', id, text, NULL, created_at, screen_name FROM {_ONE_PER_ID}
+  UNION ALL SELECT 5, 'export', post_id, text, NULL,
+    timezone('UTC', coalesce(try_strptime(posted, '%Y-%m-%d %H:%M:%S'), try_strptime(posted, '%Y-%m-%dT%H:%M:%S.%gZ'))),
+    user_name FROM (SELECT DISTINCT * FROM {_EXPORT_ROWS})),
+posts AS (
+  SELECT id, arg_min(text, place) FILTER (WHERE text IS NOT NULL) AS text,
+    arg_min(tags, place) FILTER (WHERE tags IS NOT NULL) AS tags,
+    arg_min(created_at, place) FILTER (WHERE created_at IS NOT NULL) AS created_at,
+    arg_min(author, place) FILTER (WHERE author IS NOT NULL) AS author,
+    string_agg(source, ',' ORDER BY place) AS sources FROM rows GROUP BY 1),
+{WORDS.lstrip()},
+src AS (SELECT id AS k, {_STRIPPED} AS txt FROM posts),
+{_polarity('src', 'pol')}
+SELECT posts.*, CAST(sign({_class('polarity')} - 2) AS INTEGER) AS result FROM posts JOIN pol ON pol.k = id"""
+
+NEGATIVE_SURGE_ALERTS_SQL = f"""WITH {IDLE_HOUR},
+kept AS (SELECT *, topic || '/' || kafka_partition || '/' || kafka_offset AS pos FROM idle),
+{WORDS.lstrip()},
+src AS (SELECT pos AS k, {_STRIPPED} AS txt FROM kept),
+{_polarity('src', 'pol')},
+hours AS (
+  SELECT t.tag, to_timestamp(CAST(floor(epoch(ingest_ts) / 3600) * 3600 AS BIGINT)) AS hour_start,
+    count(*) FILTER (WHERE {_class('polarity')} <= 1) AS neg
+  FROM {_tags('kept', 'pos')} t JOIN kept USING (pos) JOIN pol ON pol.k = pos GROUP BY 1, 2),
+both_spans AS (
+  SELECT a.tag, a.hour_start, a.neg, CAST(coalesce(sum(b.neg), 0) AS BIGINT) AS previous_neg
+  FROM hours a LEFT JOIN hours b
+    ON b.tag = a.tag AND b.hour_start < a.hour_start AND b.hour_start >= a.hour_start - INTERVAL 24 HOUR GROUP BY ALL)
+SELECT *, previous_neg / 24 AS expected FROM both_spans
+WHERE neg > previous_neg / 24 + 3 * sqrt(greatest(previous_neg / 24, 1))
+  AND hour_start >= (SELECT min(hour_start) FROM hours) + INTERVAL 24 HOUR"""
+
 TAG_COMPLAINT_WORDS_SQL = _feed_counts(FIRST_DELIVERY.lstrip(), "first_delivery") + f""",
 said AS (
   SELECT DISTINCT k AS id, unnest(regexp_extract_all(txt, '[a-z]+')) AS word

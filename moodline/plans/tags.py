@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.tags import tag_array
-from moodline.functions.timefmt import utc_date
+from moodline.functions.timefmt import utc_date, utc_hour
 from moodline.operators import counts as C
 from moodline.operators.lexicon import INTENSIFIER, NEGATOR, load_lexicon, load_word_lists
 from moodline.operators.ranking import top_per_group
@@ -81,7 +81,5 @@ def tag_cooccurrence_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_tag_sentiment_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tag and hour in which posts were written: negative, positive and neutral results of the stream."""
-    # Hours of UTC start at whole hours since 1970.
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 3600) * 3600)
-    rows = feed.scored_deliveries(spark, base_dir).select("tag", hour.alias("hour_start"), "result")
+    rows = feed.scored_deliveries(spark, base_dir).select("tag", utc_hour("created_at").alias("hour_start"), "result")
     return C.tag_sentiment_counts(rows, by=("tag", "hour_start"))

@@ -7,10 +7,10 @@ kafka_partition and day_of_week.
 * Idempotent appends skip rows whose log position (topic, kafka_partition,
   kafka_offset) is already archived, reading only the batch's own partitions
   and offset range, so a retried batch never adds a row twice.
-* Compaction writes a rewritten copy next to the archive and then records it
+* Compaction and repair write a rewritten copy next to the archive and then record it
   in the archive's commit log (``_log``); readers resolve the current copy
   through the log, so they see the old or the new files, never a mix.
-  Nothing is deleted. Compaction must not run while batches are appended.
+  Nothing is deleted. Neither may run while batches are appended.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodline.functions.timefmt import day_of_week
 from moodline.schemas import ARCHIVE, ARCHIVE_COLUMNS, ARCHIVE_PARTITIONS
 from moodline.session import shared_dir
 
@@ -123,19 +124,16 @@ def append_archive_idempotent(spark: SparkSession, rows: DataFrame, root: str) -
     return append_archive(spark, fresh, root)
 
 
-def compact_archive(spark: SparkSession, root: str,
-                    max_records_per_file: int = 5_000_000) -> str:
-    """Rewrite the archive into few, large files per partition folder and
-    switch readers to the rewrite in one step. Returns the new location.
+def _replace_archive(spark: SparkSession, root: str, rows: DataFrame, max_records_per_file: int) -> str:
+    """Write ``rows`` as the archive's next copy and switch readers to it in one step. Returns its location.
 
     Rows are rebalanced by the partition columns (AQE splits a hot folder
     over several tasks and merges small ones), so each folder gets few files
     and no task holds more than its share.
     """
-    src = read_archive(spark, root)
     version = _current_version(spark, root) + 1
     target = f"{root}/_compacted/v={version}-{uuid.uuid4().hex[:8]}"
-    (src.hint("rebalance", *ARCHIVE_PARTITIONS)
+    (rows.hint("rebalance", *ARCHIVE_PARTITIONS)
      .write.mode("errorifexists").partitionBy(*ARCHIVE_PARTITIONS)
      .option("maxRecordsPerFile", max_records_per_file).parquet(target))
     entry = spark.createDataFrame([(version, target, int(time.time() * 1000))], LOG_SCHEMA)
@@ -143,6 +141,39 @@ def compact_archive(spark: SparkSession, root: str,
     return target
 
 
+def compact_archive(spark: SparkSession, root: str,
+                    max_records_per_file: int = 5_000_000) -> str:
+    """Rewrite the archive into few, large files per partition folder and
+    switch readers to the rewrite in one step. Returns the new location."""
+    return _replace_archive(spark, root, read_archive(spark, root), max_records_per_file)
+
+
+def repaired(archive: DataFrame) -> DataFrame:
+    """Archive rows with each stored delivery once, under the UTC weekday of its post.
+
+    Rows are the same delivery if all but the weekday is equal. With a known
+    offset the batch's range may differ too, as a retried batch can span another
+    one; the row with the largest end (then the smallest start) stays, so streams
+    resume where they did. A partial aggregation, so many copies are few rows in
+    the shuffle.
+    """
+    unplaced = F.col("kafka_offset").isNull()
+    same = [c for c in ARCHIVE_COLUMNS if c not in ("from_offset", "until_offset", "day_of_week")]
+    widest = F.max(F.struct("until_offset", (-F.col("from_offset")).alias("start")))
+    one = archive.groupBy(*same, *[F.when(unplaced, F.col(c)).alias(f"_{c}") for c in ("from_offset", "until_offset")]).agg(
+        widest.alias("_range"))
+    return one.select(*same, (-F.col("_range.start")).alias("from_offset"), F.col("_range.until_offset"),
+                      day_of_week("created_at").alias("day_of_week")).select(*ARCHIVE_COLUMNS)
+
+
+def repair_archive(spark: SparkSession, root: str, max_records_per_file: int = 5_000_000) -> str:
+    """Remove repeated deliveries from the archive and file rows under their right weekday (see ``repaired``).
+
+    Readers switch to the repaired copy in one step. Returns the new location.
+    """
+    return _replace_archive(spark, root, repaired(read_archive(spark, root)), max_records_per_file)
+
+
 def resume_offsets(archive: DataFrame) -> DataFrame:
     """Highest archived end offset per topic and partition, as numbers."""
     return archive.groupBy("topic", "kafka_partition").agg(

@@ -114,3 +114,26 @@ def test_drop_header_lines(spark):
     df = spark.createDataFrame([tuple(cols), ("1", "u", None, "text", "", "0"), tuple(cols)],
                                ", ".join(f"{c} string" for c in cols))
     assert [r.post_id for r in drop_header_lines(df).collect()] == ["1"]
+
+
+def test_repair_keeps_each_delivery_once_under_its_weekday(spark, scratch):
+    # Made-up rows: (id, text, start, end, offset, weekday); 1 March 2026 is a Sunday.
+    specs = [("a", "x", 0, 9, 4, 1), ("a", "x", 0, 9, 4, 3), ("a", "x", 2, 12, 4, 1), ("a", "x", 1, 12, 4, 1),
+             ("a", "x", 0, 9, 5, 1), ("a", "X", 0, 9, 4, 1), ("a", None, 0, 9, 4, 2), ("a", None, 0, 9, 4, 2),
+             ("b", "y", 0, 9, None, 7), ("b", "y", 0, 9, None, 1), ("b", "y", 0, 12, None, 1)]
+    stored = spark.createDataFrame([(i, t, None, T0, lo, hi, o, "t", 0, d) for i, t, lo, hi, o, d in specs], ARCHIVE)
+    root = f"{scratch}/archive"
+    A.append_archive(spark, stored, root)
+    before = A.resume_offsets(A.read_archive(spark, root)).collect()
+
+    def held():
+        return sorted(((r.id, r.text, r.from_offset, r.until_offset, r.kafka_offset, r.day_of_week)
+                       for r in A.read_archive(spark, root).collect()), key=str)
+
+    old_files = data_files(root)
+    for _ in range(2):
+        where = A.repair_archive(spark, root)
+        assert held() == sorted([("a", "x", 1, 12, 4, 1), ("a", "x", 0, 9, 5, 1), ("a", "X", 0, 9, 4, 1), ("a", None, 0, 9, 4, 1),
+                                 ("b", "y", 0, 9, None, 1), ("b", "y", 0, 12, None, 1)], key=str)
+    assert A.resume_offsets(A.read_archive(spark, root)).collect() == before
+    assert data_files(root) == old_files and os.path.isdir(f"{where}/topic=t/kafka_partition=0/day_of_week=1")
