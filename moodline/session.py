@@ -90,6 +90,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(found))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path`` unless it exists."""
+    found, fs = _file(spark, path)
+    fs.mkdirs(found)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of what is in ``folder``; none if it does not exist."""
     found, fs = _file(spark, folder)

@@ -17,7 +17,7 @@ from moodline.functions.timefmt import utc_hour
 from moodline.operators.lexicon import JoinedVocabulary, Vocabulary
 from moodline.plans.common import vocab
 from moodline.plans.feed import POST_COLUMNS, score_deliveries
-from moodline.session import new_run_dir
+from moodline.session import make_folder, new_run_dir
 from moodline.sources import messages as M
 from moodline.sources import upsert
 from moodline.streaming.dedup import keep_after_gap
@@ -53,6 +53,7 @@ def start_hourly_counts(spark: SparkSession, source: DataFrame, v: Vocabulary |
 
 def start_alerts(spark: SparkSession, out_dir: str, k: float = 3, trigger: dict | None = None):
     """Keep ``out_dir``/alerts up to date with the counts of ``start_hourly_counts``."""
+    make_folder(spark, f"{out_dir}/hours")
     counts = spark.readStream.schema(COUNTS).option("recursiveFileLookup", True).parquet(f"{out_dir}/hours").where("neg > 0")
     later = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(DAY)), lambda h: F.timestamp_seconds(
         F.unix_seconds("hour_start") + h * 3600))).alias("later", "hour_start")
