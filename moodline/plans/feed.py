Append new archive batches without shuffling and storing them first

Symptom: stream_restart_from_archive moves every archived post between executors to add its batch's offset range, then stores a copy of all of them before it appends them.
Evidence: the offset ranges, one row per log partition, were joined by a shuffle of the posts, which sends a busy log partition to one task. The stored copy is only needed when part of the batch is archived already.
Fix: the ranges are broadcast, and a batch of which nothing is archived yet is appended as it is. A retried batch is compared with the archive as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1226 -> 1035 s, shuffle 2.42 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 9.98 -> 10.47 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5096 -> 3650 s, shuffle 14.44 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 59.12 -> 63.05 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1260 -> 1036 s, shuffle 2.42 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 9.98 -> 10.47 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -100,12 +100,12 @@ def archive_rows_of(msgs: DataFrame) -> DataFrame:
     """Archive rows for one batch of messages: every accepted post stamped
     with its partition's offset range in the batch and its UTC weekday.
 
-    The range table has one row per partition; AQE broadcasts it when its
-    measured size is small, else it is a shuffle join.
+    The ranges are one row per log partition, so they go to every task and the
+    posts stay where they are.
     """
     posts = M.decode_messages(msgs)
     ranges = partition_ranges(msgs)
-    return (posts.join(ranges, ["topic", "kafka_partition"])
+    return (posts.join(F.broadcast(ranges), ["topic", "kafka_partition"])
             .select("id", "text", "tags", "created_at", "from_offset", "until_offset",
                     "kafka_offset", "topic", "kafka_partition",
                     day_of_week("created_at").alias("day_of_week")))

@@ -98,8 +98,8 @@ def _batch_bounds(rows: DataFrame) -> list:
 
 def new_rows(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     """Rows whose log position is not archived yet (rows without an offset
-    always count as new). Only the batch's partitions and offset ranges of
-    the archive are read: the filter prunes folders and row groups."""
+    always count as new); ``rows`` itself if all are new. Only the batch's partitions
+    and offset ranges of the archive are read: the filter prunes folders and row groups."""
     bounds = _batch_bounds(rows)
     if not bounds:
         return rows
@@ -108,19 +108,22 @@ def new_rows(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
         c = ((F.col("topic") == b["topic"]) & (F.col("kafka_partition") == b["kafka_partition"])
              & F.col("kafka_offset").between(b["lo"], b["hi"]))
         cond = c if cond is None else (cond | c)
-    held = (read_archive(spark, root).where(cond)
-            .select("topic", "kafka_partition", "kafka_offset").distinct())
     keys = ["topic", "kafka_partition", "kafka_offset"]
-    return rows.join(held, keys, "left_anti").select(*rows.columns)
+    held = read_archive(spark, root).where(cond).select(*keys)
+    if held.isEmpty():
+        return rows
+    return rows.join(held.distinct(), keys, "left_anti").select(*rows.columns)
 
 
 def append_archive_idempotent(spark: SparkSession, rows: DataFrame, root: str) -> bool:
     """Append only rows whose log position is not archived yet; a retried
     batch adds nothing. Rows already archived are never touched."""
-    fresh = new_rows(spark, rows.select(*ARCHIVE_COLUMNS), root)
-    # Materialize before writing into the folder the anti join reads.
-    shared_dir(spark)
-    fresh = fresh.checkpoint()
+    rows = rows.select(*ARCHIVE_COLUMNS)
+    fresh = new_rows(spark, rows, root)
+    if fresh is not rows:
+        # Materialize before writing into the folder the anti join reads.
+        shared_dir(spark)
+        fresh = fresh.checkpoint()
     return append_archive(spark, fresh, root)
 
 

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from moodline.schemas import ARCHIVE
+from moodline.plans.feed import archive_rows_of
+from moodline.schemas import ARCHIVE, MESSAGES
 from moodline.sources import archive as A
 from moodline.sources import upsert
 from moodline.sources.csv_files import append_csv, drop_header_lines, read_csv_folder
@@ -44,6 +45,33 @@ def test_idempotent_append_twice_equals_once(spark, scratch):
     assert got == [("t", 0, 0), ("t", 0, 0), ("t", 0, 1), ("t", 0, 2), ("t", 1, 5)]
 
 
+def test_a_new_batch_is_appended_without_a_join_to_the_archive(spark, scratch):
+    root = f"{scratch}/archive"
+    A.append_archive(spark, rows(spark, [("t", 0, 0, 3, 0), ("t", 0, 3, 9, 7)]), root)
+    # Made-up rows: repeats within the batch and rows without an offset are kept.
+    batch = rows(spark, [("t", 0, 1, 3, 1), ("t", 0, 1, 3, 1), ("t", 1, 0, 1, 0), ("t", 1, 0, 1, None)])
+    assert A.new_rows(spark, batch, root) is batch
+    assert A.append_archive_idempotent(spark, batch, root)
+    partly = rows(spark, [("t", 0, 1, 3, 1), ("t", 0, 1, 3, 2), ("t", 1, 0, 1, None)])
+    A.append_archive_idempotent(spark, partly, root)
+    got = sorted((r.kafka_partition, -1 if r.kafka_offset is None else r.kafka_offset) for r in A.read_archive(spark, root).collect())
+    assert got == [(0, 0), (0, 1), (0, 1), (0, 2), (0, 7), (1, -1), (1, -1), (1, 0)]
+
+
+def test_archive_rows_are_not_shuffled_to_get_their_range(spark):
+    # Made-up messages of one busy log partition and a quiet one.
+    body = b'{"id":"a","text":"t","created_at":"2026-03-01T00:00:00.000Z"}'
+    msgs = spark.createDataFrame([(None, body, "t", int(o == 9), o, T0) for o in range(10)], MESSAGES)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = archive_rows_of(msgs)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert {(r.kafka_offset, r.from_offset, r.until_offset) for r in found.collect()} == {
+            *((o, 0, 9) for o in range(9)), (9, 9, 10)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_several_tasks_write_a_large_folder(spark, scratch):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     try:
