Look up and parse each field of a message once

Symptom: decoding takes about a third of the task time of sentiment_stream_job, which decodes the log for the archive and again for the results.
Evidence: the plan looked the post's time up five times in a message and parsed it twice, and every other field up to three times, because checks and values each had their own copy of the expression.
Fix: each field, its type and the parsed time are columns that the checks and the output share. Accepted posts, rejects and reasons are as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1359 -> 1009 s, shuffle 2.26 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 10.74 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5160 -> 3087 s, shuffle 10.68 -> 8.21 GB, spill 0.00 -> 0.00 GB, read 65.85 -> 64.73 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1155 -> 914 s, shuffle 1.79 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 10.74 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -20,11 +20,8 @@ from pyspark.sql import functions as F
 from moodline.functions.timefmt import parse_wire
 
 REASONS = ("bad_json", "missing_id", "missing_text", "bad_created_at")
-DECODED = ("id", "text", "tags", "created_at", "withheld", "reason")
-
-
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+TEXT_FIELDS = ("id", "text", "tags", "created_at")
+DECODED = (*TEXT_FIELDS, "withheld", "reason")
 
 
 def _is_string(v: Column) -> Column:
@@ -59,29 +56,26 @@ def with_decoded(messages: DataFrame) -> DataFrame:
         *messages.columns,
         (F.col("value").isNotNull() & F.coalesce(F.is_valid_utf8("_s"), F.lit(False))
          & alone & F.col("_s").rlike(r"^[ \t\n\r]*\{")).alias("_object"),
-        F.try_variant_get("_v", "$[0]", "variant").alias("_v"))
-    pv = F.col("_v")
-    fid, ftext, ftags, fcreated, fwith = (_field(pv, n) for n in
-                                          ("id", "text", "tags", "created_at", "withheld"))
-    id_s = F.try_variant_get(fid, "$", "string")
-    created_s = F.try_variant_get(fcreated, "$", "string")
-    created = parse_wire(created_s)
-    ok_id = _is_string(fid) & (id_s != "")
-    ok_text = _is_string(ftext)
-    ok_created = _is_string(fcreated) & created.isNotNull()
+        *[F.try_variant_get("_v", f"$[0].{n}", "variant").alias(f"_{n}") for n in DECODED[:-1]])
+    # Each field, its type and its time are columns, so the checks below do not work them out again.
+    fields = parsed.select(
+        *messages.columns, "_object", "_withheld",
+        *[_is_string(F.col(f"_{n}")).alias(f"_{n}_is_string") for n in TEXT_FIELDS],
+        *[F.try_variant_get(f"_{n}", "$", "string").alias(f"_{n}") for n in TEXT_FIELDS])
+    fields = fields.select("*", parse_wire("_created_at").alias("_time"))
     reason = (F.when(~F.col("_object"), "bad_json")
-              .when(~F.coalesce(ok_id, F.lit(False)), "missing_id")
-              .when(~ok_text, "missing_text")
-              .when(~F.coalesce(ok_created, F.lit(False)), "bad_created_at"))
-    withheld = F.when(fwith.isNotNull() & ~F.is_variant_null(fwith), F.to_json(fwith))
+              .when(~F.coalesce(F.col("_id_is_string") & (F.col("_id") != ""), F.lit(False)), "missing_id")
+              .when(~F.col("_text_is_string"), "missing_text")
+              .when(~F.col("_created_at_is_string") | F.col("_time").isNull(), "bad_created_at"))
+    withheld = F.col("_withheld")
     return _computed(
-        parsed,
-        id_s.alias("id"),
-        F.try_variant_get(ftext, "$", "string").alias("text"),
-        F.when(_is_string(ftags), F.try_variant_get(ftags, "$", "string")).alias("tags"),
-        created.alias("created_at"),
-        withheld.alias("withheld"),
-        reason.alias("reason")).drop("_v", "_object")
+        fields,
+        F.col("_id").alias("id"),
+        F.col("_text").alias("text"),
+        F.when(F.col("_tags_is_string"), F.col("_tags")).alias("tags"),
+        F.col("_time").alias("created_at"),
+        F.when(withheld.isNotNull() & ~F.is_variant_null(withheld), F.to_json(withheld)).alias("withheld"),
+        reason.alias("reason")).select(*messages.columns, *DECODED)
 
 
 def decoded_for_reuse(messages: DataFrame) -> DataFrame:

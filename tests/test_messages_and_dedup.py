@@ -166,3 +166,20 @@ def test_csv_folder_keeps_empty_text(spark, scratch):
     rows = [("a", ""), ("b", None), ("c", 'say "x", y')]
     append_csv(spark.createDataFrame(rows, "user string, text string"), f"{scratch}/csv")
     assert sorted(map(tuple, read_csv_folder(spark, f"{scratch}/csv", "user string, text string").collect())) == rows
+
+
+def test_each_field_is_looked_up_and_parsed_once(spark):
+    # Made-up messages: fields of other types, null or empty, and one message twice.
+    post = '{"id":%s,"text":%s,"tags":%s,"created_at":%s,"withheld":%s}'
+    time = '"2026-03-01T00:00:00.000Z"'
+    values = [post % v for v in [('"a"', '"t"', "7", time, "null"), ('"a"', '"t"', "7", time, "null"),
+                                 ('"b"', '""', '"x;"', time, '{"in":1}'), ("1", '"t"', "null", time, "null"),
+                                 ('""', '"t"', "null", time, "null"), ('"c"', "null", "null", time, "null"),
+                                 ('"d"', '"t"', "null", "5", "null"), ('"e"', '"t"', "null", '"2026-02-30T00:00:00.000Z"', "null")]]
+    found = M.with_decoded(messages(spark, [v.encode() for v in values]))
+    rows = sorted(found.collect(), key=lambda r: r.offset)
+    assert [r.reason for r in rows] == [None] * 3 + ["missing_id"] * 2 + ["missing_text"] + ["bad_created_at"] * 2
+    assert [(r.id, r.text, r.tags, r.withheld) for r in rows[:3]] == [("a", "t", None, None)] * 2 + [("b", "", "x;", '{"in":1}')]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert {n: plan.count(f".{n}, VariantType") for n in M.DECODED[:-1]} == dict.fromkeys(M.DECODED[:-1], 1)
+    assert plan.count("gettimestamp(") == 1
